@@ -170,71 +170,72 @@ def _poly(coefs: list[float], x: Column) -> Column:
     return out
 
 
-def _m_of(i: Column, n: Column) -> Column:
-    return norm_ppf((i - 0.375) / (n + 0.25))
-
-
 def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str],
                  large: int = 5000) -> DataFrame:
     """Shapiro-Wilk W with Royston's approximate weights and p-value per group.
 
     Order statistics come from the distributed value counts, so every row
     gets its position i without sorting a group in one task; the expected
-    normal order statistics m_i are a JVM expression of (i, n).
+    normal order statistics m_i are a JVM expression of (i, n), evaluated
+    once per row.  The two largest m (needed for Royston's corrections) are
+    picked up by the same aggregate that sums the squares.
     """
     by = list(by)
     x = F.col(value)
     data = df.where(x.isNotNull())
-    stats = data.groupBy(*by).agg(F.count(x).alias("n"), F.avg(x).alias("_mean"),
+    stats = data.groupBy(*by).agg(F.count(x).alias("n"),
                                   (F.var_pop(x) * F.count(x)).alias("_ssq"))
     vc = value_counts_with_offsets(data, by, value)
     pos = (_join(vc, stats.select(*by, "n"), by)
            .select(*by, value, "n", F.explode(F.sequence(F.col("before") + 1,
-                                                         F.col("before") + F.col("t"))).alias("i")))
-    nd = F.col("n").cast("double")
-    pos = pos.withColumn("_m", _m_of(F.col("i").cast("double"), nd))
-    mm = pos.groupBy(*by).agg(F.sum(F.col("_m") * F.col("_m")).alias("_mm"))
+                                                         F.col("before") + F.col("t"))).alias("i"))
+           .withColumn("_p", (F.col("i") - 0.375) / (F.col("n") + 0.25)))
+    pos = pos.withColumn("_m", norm_ppf(F.col("_p"))).drop("_p")
+    i, n = F.col("i"), F.col("n")
+    mm = pos.groupBy(*by).agg(
+        F.sum(F.col("_m") * F.col("_m")).alias("_mm"),
+        F.max(F.when(i == n, F.col("_m"))).alias("_mn"),
+        F.max(F.when(i == n - 1, F.col("_m"))).alias("_mn1"))
 
-    coeff = _join(stats, mm, by)
+    nd = F.col("n").cast("double")
     u = 1 / F.sqrt(nd)
-    m_n = _m_of(nd, nd)
-    m_n1 = _m_of(nd - 1, nd)
-    a_n = F.try_divide(m_n, F.sqrt(F.col("_mm"))) + _poly(_SW_C1, u)
-    a_n1 = F.try_divide(m_n1, F.sqrt(F.col("_mm"))) + _poly(_SW_C2, u)
-    phi = F.when(F.col("n") > 5,
-                 F.try_divide(F.col("_mm") - 2 * m_n * m_n - 2 * m_n1 * m_n1,
-                              1 - 2 * a_n * a_n - 2 * a_n1 * a_n1)) \
-        .otherwise(F.try_divide(F.col("_mm") - 2 * m_n * m_n, 1 - 2 * a_n * a_n))
-    coeff = coeff.select(*by, "n", "_ssq",
-                         F.when(F.col("n") == 3, F.lit(math.sqrt(0.5))).otherwise(a_n).alias("_an"),
-                         a_n1.alias("_an1"), phi.alias("_phi"))
+    root_mm = F.sqrt(F.col("_mm"))
+    coeff = (_join(stats, mm, by)
+             .withColumn("_an", F.when(F.col("n") == 3, F.lit(math.sqrt(0.5))).otherwise(
+                 F.try_divide(F.col("_mn"), root_mm) + _poly(_SW_C1, u)))
+             .withColumn("_an1", F.try_divide(F.col("_mn1"), root_mm) + _poly(_SW_C2, u)))
+    an, an1, mn, mn1 = F.col("_an"), F.col("_an1"), F.col("_mn"), F.col("_mn1")
+    coeff = coeff.withColumn("_phi", F.when(
+        F.col("n") > 5, F.try_divide(F.col("_mm") - 2 * mn * mn - 2 * mn1 * mn1,
+                                     1 - 2 * an * an - 2 * an1 * an1))
+        .otherwise(F.try_divide(F.col("_mm") - 2 * mn * mn, 1 - 2 * an * an)))
+    coeff = coeff.select(*by, "n", "_ssq", "_an", "_an1", "_phi")
 
-    i, n = F.col("i"), F.col("n")
     big = (n > 5)
-    weight = (F.when(n == 3, F.when(i == 1, -F.col("_an")).when(i == 3, F.col("_an"))
-                     .otherwise(F.lit(0.0)))
-              .when(i == n, F.col("_an")).when(i == 1, -F.col("_an"))
-              .when(big & (i == n - 1), F.col("_an1")).when(big & (i == 2), -F.col("_an1"))
+    weight = (F.when(n == 3, F.when(i == 1, -an).when(i == 3, an).otherwise(F.lit(0.0)))
+              .when(i == n, an).when(i == 1, -an)
+              .when(big & (i == n - 1), an1).when(big & (i == 2), -an1)
               .otherwise(F.try_divide(F.col("_m"), F.sqrt(F.col("_phi")))))
     num = (_join(pos, coeff.drop("n"), by)
            .groupBy(*by).agg(F.sum(weight * F.col(value)).alias("_num")))
     res = _join(coeff, num, by)
     ok = (F.col("n") >= 3) & (F.col("_ssq") > 0)
-    w = F.when(ok, F.least(F.lit(1.0), F.try_divide(F.col("_num") * F.col("_num"),
-                                                   F.col("_ssq"))))
-    res = res.withColumn("w", w)
-    nd = F.col("n").cast("double")
+    res = res.withColumn("w", F.when(ok, F.least(F.lit(1.0), F.try_divide(
+        F.col("_num") * F.col("_num"), F.col("_ssq")))))
     ln1w = F.log1p(-F.col("w"))
-    gamma = _poly(_SW_SMALL_GAMMA, nd)
-    z_small = F.try_divide(-F.log(gamma - ln1w) - _poly(_SW_SMALL_MEAN, nd),
-                           F.exp(_poly(_SW_SMALL_LOGSD, nd)))
+    res = res.withColumn("_ln1w", ln1w).withColumn("_gamma", _poly(_SW_SMALL_GAMMA, nd))
     lnn = F.log(nd)
-    z_large = F.try_divide(ln1w - _poly(_SW_LARGE_MEAN, lnn), F.exp(_poly(_SW_LARGE_LOGSD, lnn)))
+    z = (F.when(F.col("n") <= 11, F.try_divide(
+            -F.log(F.col("_gamma") - F.col("_ln1w")) - _poly(_SW_SMALL_MEAN, nd),
+            F.exp(_poly(_SW_SMALL_LOGSD, nd))))
+         .otherwise(F.try_divide(F.col("_ln1w") - _poly(_SW_LARGE_MEAN, lnn),
+                                 F.exp(_poly(_SW_LARGE_LOGSD, lnn)))))
+    res = res.withColumn("_z", F.when(F.col("w").isNotNull() & (F.col("n") > 3), z))
     p3 = F.greatest(F.lit(0.0), 6 / math.pi * (F.asin(F.sqrt("w")) - F.lit(math.pi / 3)))
     p = (F.when(F.col("w").isNull(), F.lit(None).cast("double"))
          .when(F.col("n") == 3, p3)
-         .when(F.col("n") <= 11, F.when(ln1w >= gamma, F.lit(0.0)).otherwise(norm_sf(z_small)))
-         .otherwise(norm_sf(z_large)))
+         .when((F.col("n") <= 11) & (F.col("_ln1w") >= F.col("_gamma")), F.lit(0.0))
+         .otherwise(norm_sf(F.col("_z"))))
     return res.select(*by, "n", "w", F.least(F.lit(1.0), p).alias("p_value"),
                       (F.col("n") > large).alias("large_sample"))
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from marketlens.operators.relational import (attach_one_row, best_by, keep_equal_to_global,
                                              latest_per_key)
 from marketlens.session import fresh_work_dir
+from marketlens.sources.merge_table import merge_into, read_merged
 from marketlens.sources.tables import SCHEMAS, read_table
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["market_orders"].fields]
 # Version order: newest update first, then status, shipment, customer, amount.
 VERSION_ORDER = ["updated_at", "order_status", "shipment_date", "customer_id", "order_amount"]
-BUCKET = "_bucket"
 
 
 def current_orders(feed: DataFrame) -> DataFrame:
@@ -43,37 +43,16 @@ def upsert_current_orders(spark: SparkSession, changes: DataFrame, table_path: s
                           buckets: int = 64) -> None:
     """Merge order versions into the current-orders table at ``table_path``.
 
-    The table is laid out in hash buckets of order_id.  Only the buckets that
-    ``changes`` touches are read (dynamic partition pruning on the semi
-    join), merged with the changes, checkpointed to cut them loose from the
-    files about to be replaced, and written back with dynamic partition
-    overwrite.  Merging keeps the greatest version, so older versions that
-    arrive late never win and rerunning the same changes leaves the table as
-    it was.
+    Keeps the greatest version per order id, so older versions arriving late
+    never win and rerunning the same changes leaves the table unchanged; only
+    the hash buckets the changes touch are rewritten.
     """
-    incoming = changes.select(*ORDER_COLUMNS).withColumn(
-        BUCKET, F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-    if _table_exists(spark, table_path):
-        touched = incoming.select(BUCKET).distinct()
-        existing = (spark.read.parquet(table_path)
-                    .join(touched, BUCKET, "left_semi")
-                    .select(*ORDER_COLUMNS, BUCKET))
-        incoming = incoming.unionByName(existing)
-    merged = latest_per_key(incoming, ["order_id"], VERSION_ORDER).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_path))
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    merge_into(spark, changes.select(*ORDER_COLUMNS), table_path, ["order_id"],
+               VERSION_ORDER, buckets)
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*ORDER_COLUMNS)
+    return read_merged(spark, table_path, ORDER_COLUMNS)
 
 
 def orders_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def one_sample_t(df: DataFrame, value: str, mu: float, by: Sequence[str]) -> Dat
     agg = (df.where(x.isNotNull()).groupBy(*by)
            .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("_s")))
     ok = (F.col("n") >= 2) & (F.col("_s") > 0)
-    t = F.when(ok, (F.col("mean") - F.lit(mu)) / (F.col("_s") / F.sqrt(F.col("n"))))
+    t = F.when(ok, F.try_divide(F.col("mean") - F.lit(mu), F.col("_s") / F.sqrt(F.col("n"))))
     return (agg.withColumn("t", t)
             .withColumn("df", (F.col("n") - 1).cast("bigint"))
             .withColumn("p_value", t_two_sided(F.col("t"), F.col("df")))
@@ -47,7 +47,8 @@ def t_from_moments(summary: DataFrame, mu: float) -> DataFrame:
     with the two-sided p-value capped at 1.
     """
     ok = (F.col("n") >= 2) & (F.col("sigma") > 0)
-    t = F.when(ok, (F.col("mean") - F.lit(mu)) * F.sqrt(F.col("n") - 1) / F.col("sigma"))
+    t = F.when(ok, F.try_divide((F.col("mean") - F.lit(mu)) * F.sqrt(F.col("n") - 1),
+                                F.col("sigma")))
     return (summary.withColumn("t", t)
             .withColumn("df", (F.col("n") - 1).cast("bigint"))
             .withColumn("p_value", t_two_sided(F.col("t"), F.col("df"))))
@@ -78,9 +79,10 @@ def welch_columns(pa: str = "a", pb: str = "b") -> dict[str, Column]:
     ea = F.col(f"var_{pa}") / F.col(f"n_{pa}")
     eb = F.col(f"var_{pb}") / F.col(f"n_{pb}")
     ok = (F.col(f"n_{pa}") >= 2) & (F.col(f"n_{pb}") >= 2) & ((ea + eb) > 0)
-    t = F.when(ok, (F.col(f"mean_{pa}") - F.col(f"mean_{pb}")) / F.sqrt(ea + eb))
-    dof = F.when(ok, (ea + eb) * (ea + eb)
-                 / (ea * ea / (F.col(f"n_{pa}") - 1) + eb * eb / (F.col(f"n_{pb}") - 1)))
+    t = F.when(ok, F.try_divide(F.col(f"mean_{pa}") - F.col(f"mean_{pb}"), F.sqrt(ea + eb)))
+    dof = F.when(ok, F.try_divide(
+        (ea + eb) * (ea + eb),
+        F.try_divide(ea * ea, F.col(f"n_{pa}") - 1) + F.try_divide(eb * eb, F.col(f"n_{pb}") - 1)))
     return {"t": t, "df": dof}
 
 
@@ -111,8 +113,11 @@ def dagostino_columns(n: Column, skew: Column, kurt: Column, m2: Column) -> dict
     ``kurt`` is the non-excess kurtosis m4 / m2^2.  NULL when n < 8 or the
     values have no spread.
     """
-    nn = n.cast("double")
     ok = (n >= 8) & (m2 > 0)
+    # NULL outside the valid range, so no formula below divides by zero.
+    nn = F.when(ok, n.cast("double"))
+    skew = F.when(ok, skew)
+    kurt = F.when(ok, kurt)
     y = skew * F.sqrt((nn + 1) * (nn + 3) / (6.0 * (nn - 2)))
     beta2 = (3.0 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3)
              / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9)))
@@ -130,7 +135,7 @@ def dagostino_columns(n: Column, skew: Column, kurt: Column, m2: Column) -> dict
     a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + F.sqrt(1 + 4.0 / (sqrtbeta1 * sqrtbeta1)))
     term1 = 1 - 2 / (9.0 * a)
     denom = 1 + x * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), F.lit(1 / 3.0))
+    term2 = F.signum(denom) * F.pow(F.try_divide(1 - 2.0 / a, F.abs(denom)), F.lit(1 / 3.0))
     z_kurt = (term1 - term2) / F.sqrt(2 / (9.0 * a))
     k2 = F.when(ok & (denom != 0), z_skew * z_skew + z_kurt * z_kurt)
     return {"k2": k2, "p_value": F.exp(-k2 / 2)}
@@ -324,7 +329,7 @@ def proportion_z(df: DataFrame, success: str, p0: float, by: Sequence[str]) -> D
                             F.count_if(F.col(success)).alias("successes"))
     share = F.col("successes") / F.col("n")
     ok = (share > 0) & (share < 1)
-    z = F.when(ok, (share - F.lit(p0)) / F.sqrt(share * (1 - share) / F.col("n")))
+    z = F.when(ok, F.try_divide(share - F.lit(p0), F.sqrt(share * (1 - share) / F.col("n"))))
     return (m.withColumn("share", share.cast("double")).withColumn("z", z)
             .withColumn("p_value", F.least(F.lit(1.0), 2 * norm_sf(F.abs(F.col("z"))))))
 

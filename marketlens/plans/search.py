@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.quality import check_constraints
 from marketlens.operators.sequences import next_in_sequence, with_sequence_key
 from marketlens.session import fresh_work_dir
 from marketlens.sources.tables import SCHEMAS, read_table, write_table
@@ -140,17 +141,12 @@ def _rule_flags() -> dict[str, Column]:
 
 def constraint_violations(log: DataFrame) -> DataFrame:
     """Rows breaking each rule of the search table; always one row per rule."""
-    flags = _rule_flags()
-    per_id = log.groupBy("searchid").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(cond).alias(name) for name, cond in flags.items()])
-    totals = per_id.agg(
-        F.coalesce(F.sum(F.when(F.col("searchid").isNotNull() & (F.col("n") > 1),
-                                F.col("n"))), F.lit(0)).alias("searchid_unique"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in flags])
-    pairs = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violations"))
-                      for r in RULES])
-    return totals.select(F.inline(pairs))
+    year, month = F.col("year"), F.col("month")
+    return check_constraints(
+        log, unique={"searchid_unique": ["searchid"]},
+        not_null={"year_not_null": "year", "month_not_null": "month"},
+        checks={"year_range": year.between(*YEAR_RANGE),
+                "month_range": month.between(*MONTH_RANGE)})
 
 
 def search_log_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

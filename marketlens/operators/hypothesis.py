@@ -276,7 +276,10 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
         *by, F.col("n_a").cast("bigint").alias("n_a"), F.col("n_b").cast("bigint").alias("n_b"),
         F.when(valid, u).alias("u"),
         F.when(valid & (sigma2 > 0), z).alias("z"),
-        F.when(valid & exact, mann_whitney_exact_sf(F.col("n_a"), F.col("n_b"), u))
+        # Python UDFs run on every row whatever the CASE, so the exact
+        # distribution only receives inputs where the exact method applies.
+        F.when(valid & exact, mann_whitney_exact_sf(F.when(valid & exact, F.col("n_a")),
+                                                    F.col("n_b"), u))
         .when(valid & (sigma2 > 0), norm_sf(z)).alias("p_value"),
         F.when(valid & (exact | (sigma2 > 0)),
                F.when(exact, F.lit("exact")).otherwise(F.lit("asymptotic"))).alias("method"))
@@ -313,7 +316,7 @@ def wilcoxon_signed_rank(df: DataFrame, diff: str, by: Sequence[str],
     var = nn * (nn + 1) * (2 * nn + 1) / 24.0 - F.col("_ties") / 48.0
     z = F.try_divide(stat - nn * (nn + 1) / 4.0, F.sqrt(var))
     exact = F.col("n") <= exact_max_n
-    p = (F.when(exact, wilcoxon_exact_p(F.col("_ranks"), stat))
+    p = (F.when(exact, wilcoxon_exact_p(F.when(exact, F.col("_ranks")), stat))
          .otherwise(F.least(F.lit(1.0), 2 * norm_sf(-z))))
     return res.select(*by, F.col("n").cast("bigint").alias("n"), "w_plus", "w_minus",
                       stat.alias("statistic"), p.alias("p_value"),

@@ -30,36 +30,42 @@ def with_sequence_key(df: DataFrame, keys: Sequence[str], chunk: Column) -> Data
 
 
 def next_in_sequence(df: DataFrame, order: Sequence[str], carry: Sequence[str],
-                     prefix: str = "next_") -> DataFrame:
+                     prefix: str = "next_", dedupe: Sequence[str] = ()) -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column, taken from the next row.
 
     ``df`` must carry the columns made by :func:`with_sequence_key`; the
     chunk must not decrease along ``order`` inside a sequence, and ``order``
     columns must be non-NULL and end in a unique tie-breaker.  The last row of
     a sequence gets NULLs.  A ``_has_next`` flag tells a missing row apart
-    from a next row whose carried values are NULL.
+    from a next row whose carried values are NULL.  ``dedupe`` names columns
+    whose repeats are copies of one row; copies are dropped inside the same
+    shuffle.
     """
-    return _neighbour(df, order, carry, prefix, forward=True)
+    return _neighbour(df, order, carry, prefix, True, dedupe)
 
 
 def previous_in_sequence(df: DataFrame, order: Sequence[str], carry: Sequence[str],
-                         prefix: str = "prev_") -> DataFrame:
+                         prefix: str = "prev_", dedupe: Sequence[str] = ()) -> DataFrame:
     """Like :func:`next_in_sequence`, from the previous row (``_has_prev``)."""
-    return _neighbour(df, order, carry, prefix, forward=False)
+    return _neighbour(df, order, carry, prefix, False, dedupe)
 
 
 def _neighbour(df: DataFrame, order: Sequence[str], carry: Sequence[str],
-               prefix: str, forward: bool) -> DataFrame:
+               prefix: str, forward: bool, dedupe: Sequence[str]) -> DataFrame:
     flag = "_has_next" if forward else "_has_prev"
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    # One shuffle on (sequence, chunk); every later step reuses it.
+    # One shuffle of the rows on (sequence, chunk); removing copies, the
+    # window and the chunk edges all reuse that partitioning.
     parts = df.repartition(SEQ, CHUNK)
+    if dedupe:
+        parts = parts.dropDuplicates([SEQ, CHUNK, *dedupe])
     w = Window.partitionBy(SEQ, CHUNK).orderBy(*[F.col(c) for c in order])
     shift = F.lead if forward else F.lag
     inner = parts.withColumn("_nb", shift(packed).over(w))
 
     # Edge rows of each chunk: the first row is what the previous chunk needs
     # when looking forward, the last row what the next chunk needs backward.
+    # The edge table has one row per chunk, far smaller than the rows.
     edge_struct = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry])
     edge = (F.min if forward else F.max)(edge_struct).alias("_edge")
     edges = parts.groupBy(SEQ, CHUNK).agg(edge)
@@ -69,10 +75,8 @@ def _neighbour(df: DataFrame, order: Sequence[str], carry: Sequence[str],
         F.when(F.col("_edge_nb").isNotNull(),
                F.struct(*[F.col(f"_edge_nb._c_{c}").alias(c) for c in carry])).alias("_cross"))
 
-    settled = inner.where(F.col("_nb").isNotNull())
-    open_rows = (inner.where(F.col("_nb").isNull()).drop("_nb")
-                 .join(edges, [SEQ, CHUNK], "left").withColumnRenamed("_cross", "_nb"))
-    out = settled.unionByName(open_rows)
+    out = (inner.join(edges, [SEQ, CHUNK], "left")
+           .withColumn("_nb", F.coalesce(F.col("_nb"), F.col("_cross"))))
     return out.select(
         *[c for c in df.columns if c not in (SEQ, CHUNK)],
         *[F.col(f"_nb.{c}").alias(prefix + c) for c in carry],

@@ -36,9 +36,11 @@ def label_searches(log: DataFrame, idle: int = 180, shorten: int = 60) -> DataFr
     Copies of a search (same searchid) count once.  Thresholds are strict
     and in seconds; lengths count Unicode characters, trailing spaces too.
     """
-    searches = log.dropDuplicates(["searchid"]).drop("received_at")
+    searches = log.drop("received_at")
     keyed = with_sequence_key(searches, SEQUENCE_KEYS, hour_chunk())
-    nxt = next_in_sequence(keyed, ["ts", "searchid"], ["ts", "query"])
+    # Copies share every column, sequence and chunk included, so they are
+    # dropped inside the sequence shuffle instead of in a shuffle of their own.
+    nxt = next_in_sequence(keyed, ["ts", "searchid"], ["ts", "query"], dedupe=["searchid"])
     gap = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("next_ts"))
     is_final = (F.when(~F.col("_has_next") | F.col("next_query").isNull()
                        | (gap > idle * 1_000_000), F.lit(1))

@@ -113,6 +113,50 @@ def t_two_sided(t: Column, df: Column) -> Column:
     return F.least(F.lit(1.0), 2 * t_sf(F.abs(t), df))
 
 
+def dagostino_k2_value(n: float, skew: float, kurt: float) -> float:
+    """D'Agostino-Pearson K^2 from n, skewness and (non-excess) kurtosis.
+
+    Skewness goes through D'Agostino's transform to a normal z, kurtosis
+    through Anscombe and Glynn's; K^2 is the sum of the squared z values.
+    """
+    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
+             / ((n - 2) * (n + 5) * (n + 7) * (n + 9)))
+    w2 = -1 + math.sqrt(2 * (beta2 - 1))
+    delta = 1 / math.sqrt(0.5 * math.log(w2))
+    alpha = math.sqrt(2.0 / (w2 - 1))
+    z_skew = delta * math.asinh(y / alpha)
+
+    e = 3.0 * (n - 1) / (n + 1)
+    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = (kurt - e) / math.sqrt(varb2)
+    sqrtbeta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+                 * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
+    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
+    term1 = 1 - 2 / (9.0 * a)
+    denom = 1 + x * math.sqrt(2 / (a - 4.0))
+    if denom == 0:
+        return float("nan")
+    term2 = math.copysign(((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0), denom)
+    z_kurt = (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    return z_skew * z_skew + z_kurt * z_kurt
+
+
+@F.pandas_udf(T.DoubleType())
+def _dagostino_k2(n: pd.Series, skew: pd.Series, kurt: pd.Series) -> pd.Series:
+    out = []
+    for ni, si, ki in zip(n, skew, kurt):
+        ok = not (pd.isna(ni) or pd.isna(si) or pd.isna(ki)) and ni >= 8
+        out.append(dagostino_k2_value(float(ni), float(si), float(ki)) if ok else np.nan)
+    return pd.Series(out, dtype=float)
+
+
+def dagostino_k2(n: Column, skew: Column, kurt: Column) -> Column:
+    """Column: K^2 of the D'Agostino-Pearson test; NULL when n < 8."""
+    return _nan_to_null(_dagostino_k2(n.cast("double"), skew.cast("double"),
+                                      kurt.cast("double")))
+
+
 def mann_whitney_exact_sf_value(m: int, n: int, u: float) -> float:
     """P(U >= u) for the Mann-Whitney U of an arm of ``m`` against ``n`` without ties.
 

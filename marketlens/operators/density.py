@@ -3,9 +3,11 @@
 Work is distinct values x grid points, never rows x grid points: equal
 values are collapsed into weights first.  The approximate form goes further
 and spreads each value's weight linearly onto a fine lattice of spacing
-``h / lattice_per_bandwidth``; for a Gaussian kernel this moves each term by
-well under 0.1% of itself within the kernel's reach, and the lattice size
-depends on the data's spread in bandwidths, not on the number of rows.
+``h / lattice_per_bandwidth``.  For a Gaussian kernel, linear binning moves
+each term by about (z^2 - 1) / (8 L^2) of itself at z bandwidths away -- under
+0.4% within two bandwidths at L = 10 -- and the farther terms are small next
+to the curve's peak.  The lattice size depends on the data's spread in
+bandwidths, not on the number of rows.
 """
 
 from __future__ import annotations
@@ -82,7 +84,7 @@ def kernel_density(df: DataFrame, by: str, value: str, points: int = 500) -> Dat
 
 
 def kernel_density_approx(df: DataFrame, by: str, value: str, points: int = 500,
-                          lattice_per_bandwidth: int = 40,
+                          lattice_per_bandwidth: int = 10,
                           reach_bandwidths: float = 9.6) -> DataFrame:
     """Gaussian KDE per group from linearly binned weights on a fine lattice."""
     bw = group_bandwidths(df, by, value)

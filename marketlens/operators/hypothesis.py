@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.distributions import (mann_whitney_exact_sf, norm_ppf, norm_sf,
-                                                t_sf, t_two_sided, wilcoxon_exact_p)
+from marketlens.functions.distributions import (dagostino_k2, mann_whitney_exact_sf, norm_ppf,
+                                                norm_sf, t_sf, t_two_sided, wilcoxon_exact_p)
 from marketlens.operators.ranks import mid_rank, value_counts_with_offsets
 
 
@@ -111,33 +111,11 @@ def dagostino_columns(n: Column, skew: Column, kurt: Column, m2: Column) -> dict
     """D'Agostino's skewness z, Anscombe-Glynn kurtosis z, K^2 and its p-value.
 
     ``kurt`` is the non-excess kurtosis m4 / m2^2.  NULL when n < 8 or the
-    values have no spread.
+    values have no spread.  The transforms run on the one reduced row per
+    group; only groups that qualify pass their moments in.
     """
     ok = (n >= 8) & (m2 > 0)
-    # NULL outside the valid range, so no formula below divides by zero.
-    nn = F.when(ok, n.cast("double"))
-    skew = F.when(ok, skew)
-    kurt = F.when(ok, kurt)
-    y = skew * F.sqrt((nn + 1) * (nn + 3) / (6.0 * (nn - 2)))
-    beta2 = (3.0 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3)
-             / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9)))
-    w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    ya = y / alpha
-    z_skew = delta * F.log(ya + F.sqrt(ya * ya + 1))
-
-    e = 3.0 * (nn - 1) / (nn + 1)
-    varb2 = 24.0 * nn * (nn - 2) * (nn - 3) / ((nn + 1) * (nn + 1) * (nn + 3) * (nn + 5))
-    x = (kurt - e) / F.sqrt(varb2)
-    sqrtbeta1 = (6.0 * (nn * nn - 5 * nn + 2) / ((nn + 7) * (nn + 9))
-                 * F.sqrt(6.0 * (nn + 3) * (nn + 5) / (nn * (nn - 2) * (nn - 3))))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + F.sqrt(1 + 4.0 / (sqrtbeta1 * sqrtbeta1)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.pow(F.try_divide(1 - 2.0 / a, F.abs(denom)), F.lit(1 / 3.0))
-    z_kurt = (term1 - term2) / F.sqrt(2 / (9.0 * a))
-    k2 = F.when(ok & (denom != 0), z_skew * z_skew + z_kurt * z_kurt)
+    k2 = F.when(ok, dagostino_k2(F.when(ok, n), F.when(ok, skew), F.when(ok, kurt)))
     return {"k2": k2, "p_value": F.exp(-k2 / 2)}
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.quality import check_constraints
@@ -177,13 +177,15 @@ def split_by_rules(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = log.columns
     whole = F.struct(*[F.col(c) for c in cols])
-    per_id = log.groupBy("searchid").agg(
-        F.min(whole).eqNullSafe(F.max(whole)).alias("_same"))
+    # Copies of one id sit together after one shuffle on searchid; the
+    # window compares them there and the later de-duplication reuses it.
+    same = Window.partitionBy("searchid")
     flags = _rule_flags()
     broken = F.filter(F.array(
         *[F.when(cond, F.lit(name)) for name, cond in flags.items()],
         F.when(~F.col("_same"), F.lit("searchid_unique"))), lambda x: x.isNotNull())
-    checked = log.join(per_id, "searchid", "left").withColumn("rules", broken)
+    checked = (log.withColumn("_same", F.min(whole).over(same).eqNullSafe(F.max(whole).over(same)))
+               .withColumn("rules", broken))
     accepted = (checked.where(F.size("rules") == 0).select(*cols)
                 .dropDuplicates(["searchid"]))
     rejected = checked.where(F.size("rules") > 0).select(*cols, "rules")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import latest_per_key
-from marketlens.session import checkpoint_root
+from marketlens.session import fresh_work_dir
 
 BUCKET = "_bucket"
 
@@ -67,20 +67,34 @@ def merge_into(spark: SparkSession, changes: DataFrame, path: str, keys: Sequenc
 
     ``order`` names the version columns compared first (NULL lowest); the
     remaining columns break ties so the result never depends on row order.
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the overwrite, which cuts them loose from the files being replaced.
+    Rows are shuffled once by bucket, so each bucket is merged and written by
+    one task; size ``buckets`` to the table (a bucket per few hundred MB).
+    The merged rows go to a staging table under the shared checkpoint folder
+    first -- computed once, and cut loose from the files about to be
+    replaced -- and then replace the touched buckets.
     """
     cols = changes.columns
     incoming = with_bucket(changes, keys, buckets)
-    if table_exists(spark, path):
-        touched = incoming.select(BUCKET).distinct()
-        existing = (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-                    .select(*cols, BUCKET))
-        incoming = incoming.unionByName(existing)
-    checkpoint_root(spark)
-    merged = latest_per_key(incoming, list(keys), list(order)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    if not table_exists(spark, path):
+        merged = latest_per_key(incoming.repartition(BUCKET), [BUCKET, *keys], list(order))
+        merged.write.partitionBy(BUCKET).parquet(path)
+        return
+    touched = incoming.select(BUCKET).distinct()
+    existing = (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+                .select(*cols, BUCKET))
+    incoming = incoming.unionByName(existing)
+    merged = latest_per_key(incoming.repartition(BUCKET), [BUCKET, *keys], list(order))
+    staging = fresh_work_dir(spark, "merge-staging")
+    merged.write.parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    hpath, fs = _fs_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import attach_one_row
+
 
 def chi_square_association(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson chi-square, degrees of freedom and Cramer's V of ``a`` by ``b``.
@@ -21,11 +23,11 @@ def chi_square_association(df: DataFrame, a: str, b: str) -> DataFrame:
              .select((F.col("_o").cast("double") * F.col("_o")
                       / (F.col("_r").cast("double") * F.col("_c"))).alias("_t"), "_o"))
     totals = terms.agg(F.sum("_o").alias("n"), F.sum("_t").alias("_s"))
-    sizes = rows.agg(F.count(F.lit(1)).alias("_nr")).crossJoin(
-        cols.agg(F.count(F.lit(1)).alias("_nc")))
+    sizes = attach_one_row(rows.agg(F.count(F.lit(1)).alias("_nr")),
+                           cols.agg(F.count(F.lit(1)).alias("_nc")))
     k = F.least("_nr", "_nc")
     chi2 = F.col("n") * (F.col("_s") - 1)
-    return totals.crossJoin(sizes).select(
+    return attach_one_row(totals, sizes).select(
         F.col("n").cast("bigint").alias("n"), chi2.alias("chi2"),
         ((F.col("_nr") - 1) * (F.col("_nc") - 1)).cast("bigint").alias("dof"),
         F.when(k > 1, F.sqrt(chi2 / (F.col("n") * (k - 1)))).alias("cramers_v"))

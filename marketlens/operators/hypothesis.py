@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from marketlens.functions.distributions import (dagostino_k2, mann_whitney_exact_sf, norm_ppf,
                                                 norm_sf, t_sf, t_two_sided, wilcoxon_exact_p)
 from marketlens.operators.ranks import mid_rank, value_counts_with_offsets
+from marketlens.operators.relational import join_by_groups
 
 
 def _join(left: DataFrame, right: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
-    return left.join(right, by, how) if by else left.crossJoin(right)
+    return join_by_groups(left, right, by, how)
 
 
 # ---------------------------------------------------------------- t tests
@@ -288,7 +289,7 @@ def wilcoxon_signed_rank(df: DataFrame, diff: str, by: Sequence[str],
     ranks = small.select(*by, F.explode(F.array_repeat(
         (2 * mid_rank()).cast("int"), F.col("t").cast("int"))).alias("_r2"))
     gathered = ranks.groupBy(*by).agg(F.collect_list("_r2").alias("_ranks"))
-    res = per.join(gathered, by, "left") if by else per.crossJoin(gathered)
+    res = join_by_groups(per, gathered, by, "left")
     nn = F.col("n").cast("double")
     stat = F.least("w_plus", "w_minus")
     var = nn * (nn + 1) * (2 * nn + 1) / 24.0 - F.col("_ties") / 48.0

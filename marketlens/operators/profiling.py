@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import clean_double
 from marketlens.operators.ranks import exact_quantiles
+from marketlens.operators.relational import join_by_groups
 
 QUARTILES = ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
 
@@ -34,7 +35,7 @@ def describe_numeric(df: DataFrame, value: str, by: Sequence[str],
         qs = qs.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     else:
         qs = exact_quantiles(data, by, "_x", probs, names)
-    out = moments.join(qs, by, "left") if by else moments.crossJoin(qs)
+    out = join_by_groups(moments, qs, by, "left")
     return out.select(*by, "count", "mean", "std", "min", *names, "max")
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import attach_one_row
+
 
 def check_constraints(df: DataFrame, unique: dict[str, Sequence[str]] | None = None,
                       not_null: dict[str, str] | None = None,
@@ -34,7 +36,7 @@ def check_constraints(df: DataFrame, unique: dict[str, Sequence[str]] | None = N
         parts.append(df.agg(*[F.count_if(c).alias(n) for n, c in row_rules.items()]))
     totals = parts[0]
     for p in parts[1:]:
-        totals = totals.crossJoin(p)
+        totals = attach_one_row(totals, p)
     names = list(unique) + list(row_rules)
     pairs = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("violations"))
                       for n in names])

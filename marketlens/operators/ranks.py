@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import join_by_groups
+
 
 def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
                               weights: dict[str, Column] | None = None,
@@ -37,7 +39,7 @@ def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
     cuts = vc.groupBy(*by).agg(
         F.percentile_approx(value, probs, accuracy).alias("_cuts"))
     x = F.col(value)
-    bucketed = (vc.join(cuts, by, "left") if by else vc.crossJoin(F.broadcast(cuts)))
+    bucketed = join_by_groups(vc, cuts, by, "left")
     bucketed = bucketed.withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < x))).drop("_cuts")
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("t").alias("_bt"))
@@ -74,7 +76,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     targets = n.select(*by, "_n", *[
         c.alias(f"_{name}_{part}") for name, cols in pos.items()
         for part, c in zip(("lo", "hi", "frac"), cols)])
-    joined = vc.join(targets, by) if by else vc.crossJoin(F.broadcast(targets))
+    joined = join_by_groups(vc, targets, by)
 
     def covering(k: str) -> Column:
         return F.max(F.when((F.col("before") <= F.col(k))

@@ -50,20 +50,30 @@ def global_aggregates(df: DataFrame, *aggs: Column) -> DataFrame:
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row table on every row of ``df``.
+    """Put the columns of a one-row table (a global aggregate) on every row of ``df``.
 
-    The right side is a global aggregate, so it has exactly one row whatever
-    the input size: broadcasting it is safe and avoids any shuffle.
+    The row travels as a scalar subquery: Spark computes it once and embeds
+    its value in the plan, so no join or shuffle of ``df`` is needed.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_r")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
+
+
+def join_by_groups(left: DataFrame, right: DataFrame, by: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Join per-group results on ``by``; with no groups both sides are one row."""
+    by = list(by)
+    return left.join(right, by, how) if by else attach_one_row(left, right)
 
 
 def keep_equal_to_global(df: DataFrame, value: str | Column, agg: str = "max") -> DataFrame:
-    """Rows whose ``value`` equals its global max (or min); all ties kept."""
+    """Rows whose ``value`` equals its global max (or min); all ties kept.
+
+    The extreme is a scalar subquery, evaluated once.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    extreme = (F.max if agg == "max" else F.min)(v).alias("_extreme")
-    target = df.agg(extreme)
-    return (df.join(F.broadcast(target), v == F.col("_extreme"), "left_semi"))
+    extreme = (F.max if agg == "max" else F.min)(v)
+    return df.where(v == df.agg(extreme).scalar())
 
 
 def best_by(item: str | Column, measure: str | Column, nulls_first: bool = True,

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import attach_one_row
+
 # Cumulative Poisson(1) probabilities P(K <= k) for k = 0..11: a uniform draw
 # above k of them gives a Poisson(1) bootstrap weight of k.
 POISSON1_CDF = [sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
@@ -60,7 +62,7 @@ def bootstrap_relative_change(rows: DataFrame, value: str, arm: str, control: st
                       F.count(F.lit(1)).alias("replicates"))
     pm, pt = F.col("_mc"), F.col("_mt")
     est = {"control": F.try_divide(100 * (pt - pm), pm), "test": F.try_divide(100 * (pt - pm), pt)}
-    both = point.crossJoin(bounds)
+    both = attach_one_row(point, bounds)
     out = None
     for base in ("control", "test"):
         part = both.select(F.lit(base).alias("base"), est[base].alias("estimate_pct"),
@@ -89,12 +91,12 @@ def permutation_mean_diff(rows: DataFrame, value: str, arm: str, control: str, t
                        .alias("_share"))
     fake_c = hash_uniform(F.col(row_id), F.col("_rep"), F.lit(seed)) < F.col("_share")
     perms = (_replicates(rows.where(is_c | (F.col(arm) == test)), permutations)
-             .crossJoin(F.broadcast(share))
+             .transform(lambda d: attach_one_row(d, share))
              .groupBy("_rep").agg(
                  (F.avg(F.when(fake_c, x)) - F.avg(F.when(~fake_c, x))).alias("_d")))
-    counted = perms.crossJoin(F.broadcast(obs.select("diff"))).agg(
+    counted = attach_one_row(perms, obs.select("diff")).agg(
         F.count_if(F.abs("_d") >= F.abs("diff") - 1e-12).alias("_hits"),
         F.count(F.lit(1)).alias("permutations"))
-    return obs.crossJoin(counted).select(
+    return attach_one_row(obs, counted).select(
         "n_control", "n_test", F.col("diff").alias("mean_diff"), "permutations",
         ((F.col("_hits") + 1) / (F.col("permutations") + 1)).alias("p_value"))

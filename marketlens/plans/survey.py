@@ -9,7 +9,7 @@ from marketlens.functions.columns import clean_double
 from marketlens.operators.association import chi_square_association
 from marketlens.operators.profiling import (describe_categorical, describe_numeric, histogram,
                                             value_counts)
-from marketlens.operators.relational import duplicate_keys
+from marketlens.operators.relational import attach_one_row, duplicate_keys
 from marketlens.sources.tables import read_table
 
 TEXT_COLUMNS = ["gender", "item_purchased", "category", "color", "season",
@@ -138,7 +138,7 @@ def season_color_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     all_colors = df.agg(F.count_distinct("color").alias("_all"))
     per = (df.where(F.col("season").isNotNull() & F.col("color").isNotNull())
            .groupBy("season").agg(F.count_distinct("color").alias("colors")))
-    return (per.crossJoin(F.broadcast(all_colors))
+    return (attach_one_row(per, all_colors)
             .select("season", "colors", (F.col("colors") == F.col("_all")).alias("all_colors")))
 
 

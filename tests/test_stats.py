@@ -9,7 +9,7 @@ from marketlens.operators import hypothesis as H
 from marketlens.plans import experiment
 from tests.oracle import assert_matches_sql, rows_of_spark, rows_of_sql
 
-# Small samples with published verdicts (voltage readings, two measuring
+# Small textbook samples with worked results (voltage readings, two measuring
 # methods on the same items, blood pressure of city and village residents).
 VOLTAGE = [12.9, 11.6, 13.5, 13.9, 12.1, 11.9, 13.0]
 METHODS = [(23.1, 22.7), (23.2, 23.6), (26.5, 27.1), (26.6, 27.4), (27.1, 27.4),

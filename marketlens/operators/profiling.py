@@ -69,21 +69,17 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """filled, distinct values, most frequent value (ties to the smallest) per column.
 
     The columns are unpivoted into (column, value) pairs so one aggregation
-    over (column, value) serves every column, then one row per column picks
-    its top value with a mergeable ``min_by``.
+    over (column, value) serves every column; NULL values are kept as a pair
+    of their own, so a column without values still gets its row.  One row per
+    column then picks its top value with a mergeable ``min_by``.
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
         for c in cols])).alias("p")).select("p.column_name", "p.v")
-    per_value = (pairs.where(F.col("v").isNotNull())
-                 .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")))
-    per_col = per_value.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("filled"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.min_by("v", F.struct(-F.col("n"), F.col("v"))).alias("top"),
-        F.max("n").alias("top_count"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return (names.join(per_col, "column_name", "left")
-            .select("column_name", F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"),
-                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-                    "top", F.coalesce("top_count", F.lit(0)).cast("bigint").alias("top_count")))
+    per_value = pairs.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    filled_n = F.when(F.col("v").isNotNull(), F.col("n"))
+    return per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(filled_n), F.lit(0)).cast("bigint").alias("filled"),
+        F.count("v").cast("bigint").alias("distinct_values"),
+        F.min_by("v", F.struct(F.col("v").isNull(), -F.col("n"), F.col("v"))).alias("top"),
+        F.coalesce(F.max(filled_n), F.lit(0)).cast("bigint").alias("top_count"))

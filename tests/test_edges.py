@@ -126,3 +126,23 @@ def test_word_gaps_ties_at_first_time(spark):
     got = sorted((r.word, r.prev_time, r.gap) for r in
                  films.word_gaps(_df(spark, "film_events", rows)).collect())
     assert got == [("a", 0.0, 1.0), ("b", 0.0, 1.0), ("c", 1.0, 1.5)]
+
+
+def test_categorical_profile_keeps_empty_columns(spark):
+    from marketlens.operators.profiling import describe_categorical
+    df = spark.createDataFrame([("b", None), ("a", None), ("b", None), ("a", None)],
+                               "x string, y string")
+    got = {r.column_name: (r.filled, r.distinct_values, r.top, r.top_count)
+           for r in describe_categorical(df, ["x", "y"]).collect()}
+    assert got == {"x": (4, 2, "a", 2), "y": (0, 0, None, 0)}
+
+
+def test_check_constraints_null_passes(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.quality import check_constraints
+    df = spark.createDataFrame([(1, 5), (1, None), (None, 50), (None, 7)], "k int, v int")
+    got = {r.rule: r.violations for r in check_constraints(
+        df, unique={"k_unique": ["k"]}, not_null={"v_not_null": "v"},
+        checks={"v_small": F.col("v") < 10}).collect()}
+    assert got == {"k_unique": 2, "v_not_null": 1, "v_small": 1}

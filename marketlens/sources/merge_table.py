@@ -17,13 +17,14 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import latest_per_key
 from marketlens.session import fresh_work_dir
 
 BUCKET = "_bucket"
+PART = "_part"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -62,32 +63,40 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
-               order: Sequence[str], buckets: int = 64) -> None:
+               order: Sequence[str], buckets: int = 64, part: Column | None = None) -> None:
     """Merge ``changes`` into the table at ``path``: greatest row per key wins.
 
     ``order`` names the version columns compared first (NULL lowest); the
     remaining columns break ties so the result never depends on row order.
-    Rows are shuffled once by bucket, so each bucket is merged and written by
-    one task; size ``buckets`` to the table (a bucket per few hundred MB).
+    ``part`` optionally adds a coarse partition (a non-NULL string that is
+    fixed for each key, such as a day): a batch then reads and rewrites only
+    the partitions and buckets it touches.  Rows are shuffled once by bucket,
+    so each bucket is merged and written by one task; size ``buckets`` to the
+    table (a bucket per few hundred MB) and keep it for the table's life.
     The merged rows go to a staging table under the shared checkpoint folder
     first -- computed once, and cut loose from the files about to be
-    replaced -- and then replace the touched buckets.
+    replaced -- and then replace the touched partitions.
     """
     cols = changes.columns
     incoming = with_bucket(changes, keys, buckets)
+    layout = [BUCKET]
+    if part is not None:
+        incoming = incoming.withColumn(PART, part)
+        layout = [PART, BUCKET]
+    group = [*layout, *keys]
     if not table_exists(spark, path):
-        merged = latest_per_key(incoming.repartition(BUCKET), [BUCKET, *keys], list(order))
-        merged.write.partitionBy(BUCKET).parquet(path)
+        merged = latest_per_key(incoming.repartition(*layout), group, list(order))
+        merged.write.partitionBy(*layout).parquet(path)
         return
-    touched = incoming.select(BUCKET).distinct()
-    existing = (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-                .select(*cols, BUCKET))
+    touched = incoming.select(*layout).distinct()
+    existing = (spark.read.parquet(path).join(touched, layout, "left_semi")
+                .select(*cols, *layout))
     incoming = incoming.unionByName(existing)
-    merged = latest_per_key(incoming.repartition(BUCKET), [BUCKET, *keys], list(order))
+    merged = latest_per_key(incoming.repartition(*layout), group, list(order))
     staging = fresh_work_dir(spark, "merge-staging")
     merged.write.parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
     _remove_own_folder(spark, staging)
 
 

@@ -28,6 +28,7 @@ from marketlens.sources.merge_table import merge_into, read_merged, stream_table
 from marketlens.sources.tables import SCHEMAS
 
 SEQ_BUCKET = "_seq_bucket"
+DAY = "_period"
 BATCH = "_batch"
 LOG_COLUMNS = [f.name for f in SCHEMAS["search_log"].fields]
 
@@ -36,32 +37,53 @@ def _seq_bucket(buckets: int):
     return F.pmod(F.xxhash64(*SEQUENCE_KEYS), F.lit(buckets)).cast("int")
 
 
+def period_part(period: str = "month"):
+    """The calendar period of a search as a partition value ('none' for unknown parts).
+
+    Sequences never cross a day, so a batch only needs the periods of its
+    own rows, however long the stored history.  ``"day"`` gives the finest
+    pruning for very large logs; ``"month"`` keeps the number of partitions
+    small for moderate ones.
+    """
+    fields = ("year", "month", "day") if period == "day" else ("year", "month")
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in fields]
+    return F.concat_ws("-", *parts)
+
+
 def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
-                  labels: str, buckets: int = 64) -> None:
+                  labels: str, buckets: int = 4, period: str = "month") -> None:
     """Apply one batch of raw log rows to the search store and label table."""
-    rows = batch.select(*LOG_COLUMNS).withColumn(SEQ_BUCKET, _seq_bucket(buckets))
+    rows = (batch.select(*LOG_COLUMNS).withColumn(SEQ_BUCKET, _seq_bucket(buckets))
+            .withColumn(DAY, period_part(period)))
     seq = F.struct(*[F.col(k) for k in SEQUENCE_KEYS]).alias("_seq")
-    seqs = rows.select(seq, SEQ_BUCKET).dropDuplicates()
-    context = rows
+    seqs = rows.select(seq, DAY, SEQ_BUCKET).dropDuplicates()
+    context = rows.select(*LOG_COLUMNS)
     if table_exists(spark, store):
-        # Prune to the touched buckets first, then keep the touched sequences;
-        # the struct key matches NULL key parts like any other value.
+        # Prune to the touched days and buckets first (partition pruning),
+        # then keep the touched sequences; the struct key matches NULL key
+        # parts like any other value.
         stored = (spark.read.parquet(store)
-                  .join(seqs.select(SEQ_BUCKET).distinct(), SEQ_BUCKET, "left_semi")
-                  .select(*LOG_COLUMNS, SEQ_BUCKET, seq)
-                  .join(seqs, ["_seq", SEQ_BUCKET], "left_semi")
-                  .drop("_seq"))
-        context = rows.unionByName(stored)
-    fresh = label_searches(context.select(*LOG_COLUMNS)).withColumn(BATCH, F.lit(batch_id))
-    merge_into(spark, fresh, labels, ["searchid"], [BATCH], buckets)
+                  .join(seqs.select(DAY, SEQ_BUCKET).distinct(), [DAY, SEQ_BUCKET], "left_semi")
+                  .select(*LOG_COLUMNS, DAY, SEQ_BUCKET, seq)
+                  .join(seqs, ["_seq", DAY, SEQ_BUCKET], "left_semi")
+                  .select(*LOG_COLUMNS))
+        context = context.unionByName(stored)
+    fresh = label_searches(context).withColumn(BATCH, F.lit(batch_id))
+    merge_into(spark, fresh, labels, ["searchid"], [BATCH], buckets, part=period_part(period))
     (rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, SEQ_BUCKET).parquet(store))
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY, SEQ_BUCKET, BATCH).parquet(store))
 
 
 def start_search_label_stream(log: DataFrame, store: str, labels: str, checkpoint: str,
-                              available_now: bool = True, buckets: int = 64):
+                              available_now: bool = True, buckets: int = 4,
+                              period: str = "month"):
+    """Start the labelling stream; ``buckets`` and ``period`` lay out both tables.
+
+    Keep both settings for the life of the tables.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        relabel_batch(batch.sparkSession, batch, batch_id, store, labels, buckets)
+        relabel_batch(batch.sparkSession, batch, batch_id, store, labels, buckets, period)
 
     writer = log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -3,9 +3,9 @@
 ``Window.partitionBy(group).orderBy(x)`` sorts a whole group in one task; a
 group holding a third of the data would stall the job.  Here the rows are
 first reduced to one row per distinct value (with its count), each group's
-distinct values are cut into ``buckets`` ranges at approximate quantiles, and
-running counts are taken inside each range plus an offset per range from a
-tiny table of range totals.  The ranges only balance the work: the counts,
+distinct values are cut into ``buckets`` ranges of about equal row counts,
+and running counts are taken inside each range plus an offset per range from
+a tiny table of range totals.  The ranges only balance the work: the counts,
 and so every rank and order statistic, are exact.
 """
 
@@ -21,13 +21,20 @@ from marketlens.operators.relational import join_by_groups
 
 def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
                               weights: dict[str, Column] | None = None,
-                              buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
+                              buckets: int = 64, fine_bins: int = 65536) -> DataFrame:
     """One row per (group, distinct value) with ``t`` rows and ``before`` rows below.
 
-    ``weights`` adds further per-value counts (for example rows of one arm),
-    given as boolean conditions counted per value.  NULL values
-    are ignored.  Output columns: ``by``, ``value``, ``t``, weight names and
-    ``before`` (rows of the group with a smaller value).
+    ``weights`` adds further per-value counts, given as boolean conditions
+    counted per value.  NULL values are ignored.  Output columns: ``by``,
+    ``value``, ``t``, weight names and ``before`` (rows of the group with a
+    smaller value).
+
+    The work ranges come from deterministic aggregates only: each group's
+    exact minimum and maximum split its values into ``fine_bins`` equal-width
+    bins (floor of a scaled difference, which never reorders values), and
+    consecutive bins are grouped into ``buckets`` ranges of about equal row
+    counts.  A recomputed task therefore always assigns a value to the same
+    range, whatever order partial results arrive in.
     """
     by = list(by)
     weights = weights or {}
@@ -35,13 +42,19 @@ def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
     vc = rows.groupBy(*by, value).agg(
         F.count(F.lit(1)).alias("t"),
         *[F.count_if(w).alias(n) for n, w in weights.items()])
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = vc.groupBy(*by).agg(
-        F.percentile_approx(value, probs, accuracy).alias("_cuts"))
-    x = F.col(value)
-    bucketed = join_by_groups(vc, cuts, by, "left")
-    bucketed = bucketed.withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < x))).drop("_cuts")
+    span = vc.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    x, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
+    fine = F.when(hi > lo, F.least(F.floor((x - lo) / (hi - lo) * F.lit(float(fine_bins))),
+                                   F.lit(fine_bins - 1))).otherwise(F.lit(0)).cast("int")
+    binned = join_by_groups(vc, span, by).withColumn("_f", fine).drop("_lo", "_hi")
+    per_bin = binned.groupBy(*by, "_f").agg(F.sum("t").alias("_ft"))
+    before_bin = Window.partitionBy(*by).orderBy("_f").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    ranges = per_bin.select(
+        *by, "_f",
+        F.floor(F.coalesce(F.sum("_ft").over(before_bin), F.lit(0)) * F.lit(buckets)
+                / F.sum("_ft").over(whole)).cast("int").alias("_b"))
+    bucketed = binned.join(ranges, [*by, "_f"]).drop("_f")
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("t").alias("_bt"))
     tw = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_b", F.coalesce(F.sum("_bt").over(tw), F.lit(0)).alias("_off"))

@@ -146,3 +146,31 @@ def test_check_constraints_null_passes(spark):
         df, unique={"k_unique": ["k"]}, not_null={"v_not_null": "v"},
         checks={"v_small": F.col("v") < 10}).collect()}
     assert got == {"k_unique": 2, "v_not_null": 1, "v_small": 1}
+
+
+def test_ranks_match_brute_force_under_skew(spark):
+    import random
+
+    from marketlens.operators.ranks import exact_quantiles, value_counts_with_offsets
+    rnd = random.Random(7)
+    # Made-up values: many ties, a dense cluster and far outliers, in two groups.
+    rows = [("a", float(rnd.choice([1, 1, 1, 2, 3]))) for _ in range(300)]
+    rows += [("a", 1e9), ("a", -5e8)]
+    rows += [("b", rnd.gauss(0, 1)) for _ in range(200)] + [("b", None), ("c", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r.g, r.x): (r.t, r.before) for r in
+           value_counts_with_offsets(df, ["g"], "x", buckets=4, fine_bins=16).collect()}
+    for g in ("a", "b", "c"):
+        xs = sorted(v for k, v in rows if k == g and v is not None)
+        for v in set(xs):
+            assert got[(g, v)] == (xs.count(v), sum(1 for y in xs if y < v))
+    q = {r.g: r for r in exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75],
+                                         ["q25", "q50", "q75"], buckets=4).collect()}
+    for g in ("a", "b", "c"):
+        xs = sorted(v for k, v in rows if k == g and v is not None)
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            pos = (len(xs) - 1) * p
+            lo = int(pos)
+            hi = min(lo + 1, len(xs) - 1)
+            want = xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+            assert abs(getattr(q[g], name) - want) <= 1e-9 * max(1.0, abs(want))

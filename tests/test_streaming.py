@@ -89,3 +89,16 @@ def test_daily_sales_stream_counts_late_lines_once(spark, tmp_dir):
     got = {(r.date, r.shopnumber): (r.lines, r.units) for r in
            spark.read.parquet(table).select(*shop_sales.DAILY_COLUMNS).collect()}
     assert got == {(d1, 1): (2, 2), (d2, 1): (1, 3), (d1, 2): (1, 4)}
+
+
+def test_day_partitioned_label_stream_equals_batch(spark, tmp_dir):
+    # Made-up searches on two days, a late row for the first day in the second file.
+    files = [[_s(1, 0, "long query text"), _s(2, 10, "x"), _s(5, 0, "abc", day=16)],
+             [_s(3, 2, "short"), _s(6, 5, "ab", day=16)]]
+    src = _write_parts(spark, files, SCHEMAS["search_log"], f"{tmp_dir}/in")
+    store, labels, cp = f"{tmp_dir}/store", f"{tmp_dir}/labels", f"{tmp_dir}/cp"
+    search_labels.start_search_label_stream(src, store, labels, cp, period="day").awaitTermination()
+    got = search_labels.read_labels(spark, labels)
+    batch = search.label_searches(spark.createDataFrame(
+        [r for f in files for r in f], SCHEMAS["search_log"]))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(batch))

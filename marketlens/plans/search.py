@@ -283,3 +283,32 @@ def daily_active_searchers(log: DataFrame, lg_k: int = 16) -> DataFrame:
 def daily_active_searchers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct searching users per day and device type."""
     return daily_active_searchers(read_table(spark, data_dir, "search_log"))
+
+
+def session_lengths(labels: DataFrame) -> DataFrame:
+    """Searches, duration and final labels per sequence (user, device, day).
+
+    One aggregate over the labelled searches, combined map-side before the
+    shuffle, so a user with very many searches costs one running total.
+    """
+    return labels.groupBy(*SEQUENCE_KEYS).agg(
+        F.count(F.lit(1)).alias("searches"),
+        (F.timestamp_diff("MICROSECOND", F.min("ts"), F.max("ts")) / 1_000_000.0)
+        .alias("duration_seconds"),
+        F.count_if(F.col("is_final") == 1).alias("final_1"),
+        F.count_if(F.col("is_final") == 2).alias("final_2"))
+
+
+def search_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every search sequence, with its final and shortened searches."""
+    return session_lengths(final_search_labels(spark, data_dir))
+
+
+SEARCH_SESSION_LENGTHS_SQL = f"""
+SELECT year, month, day, userid, devicetype, deviceid, count(*) AS searches,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS duration_seconds,
+  count(*) FILTER (WHERE is_final = 1) AS final_1,
+  count(*) FILTER (WHERE is_final = 2) AS final_2
+FROM ({FINAL_SEARCH_LABELS_SQL}) l
+GROUP BY year, month, day, userid, devicetype, deviceid
+"""

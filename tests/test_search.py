@@ -87,7 +87,7 @@ def test_chunking_does_not_change_labels(spark, odd):
 
 @pytest.mark.parametrize("name", ["final_search_report", "daily_search_outcomes",
                                   "search_log_constraint_check", "search_duplicate_ids",
-                                  "search_log_load"])
+                                  "search_log_load", "search_session_lengths"])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_search_jobs_match_sql(spark, name, which):
     data = os.path.join(os.environ["TEST_DATA_DIR"], which)

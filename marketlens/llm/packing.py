@@ -26,13 +26,15 @@ from marketlens.llm.numbering import LocalRanks, finish_numbers
 from marketlens.llm.texts import read, text_bytes, written
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+MARKS = b".,;:!?#*$%&|"
 
 
 class WordTokens(dict):
     """Little-endian 32-bit token ids of single words, encoded once per process.
 
-    Right for tokenizers that never join characters across white space.  The
-    memory is bounded: beyond ``most`` words it starts over.
+    Right for tokenizers that ignore case and never join characters across
+    white space, nor letters or digits with the marks after them.  The memory
+    is bounded: beyond ``most`` words it starts over.
     """
 
     def __init__(self, path: str, most: int = 700_000) -> None:
@@ -42,12 +44,24 @@ class WordTokens(dict):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        stem = word.rstrip(MARKS)
+        if b"<|" in word:  # perhaps a special token
+            out = self.of(word)
+        elif len(stem) < len(word) and stem[-1:].isalnum():
+            out = self[stem] + self[word[len(stem):]]
+        elif (lower := word.lower()) != word:
+            out = self[lower]
+        else:
+            out = self.of(word)
         if len(self) >= self.most:
             self.clear()
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        self[word] = out
         return out
 
+    def of(self, word: bytes) -> bytes:
+        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 

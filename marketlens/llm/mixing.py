@@ -121,7 +121,7 @@ def round_copies(items: DataFrame, targets: DataFrame, largest: int) -> DataFram
             .select("_s", "_e.*"))
     for rows in settled:
         done = done.unionByName(rows)
-    return done.select("_s", "size", "doc_id", (F.col("copies") + F.col("p").cast("int")).alias("copies"))
+    return done.select("_s", "size", "key", "doc_id", (F.col("copies") + F.col("p").cast("int")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
@@ -130,7 +130,7 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), shar
     """How often the mix takes each document; one row per document.
 
     Returns ``doc_id``, ``size`` (words; NULL text: 0), ``source``,
-    ``source_size``, its ``target`` and ``copies``.  Decisions depend only on
+    ``source_size``, its ``target``, ``copies`` and ``key``, a hash of id and text.  Decisions depend only on
     ids and texts, so reruns agree.  Documents without words are taken as often
     as the whole part of their source's rate.  Other columns are not read.
     """
@@ -149,10 +149,22 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), shar
     settled = (F.col("p") == 0) | (F.col("size") == 0)
     largest = per_source.agg(F.max("_n")).first()[0] or 1
     mixed = (round_copies(rated.where(~settled), targets, largest)
-             .unionByName(rated.where(settled).drop("p", "key")))
+             .unionByName(rated.where(settled).drop("p")))
     return mixed.join(targets, "_s").drop("_s")
 
 
+def take_mix(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The mixed corpus itself: every row as often as ``mix_sources`` takes it.
+
+    Rows that repeat an id and its text are taken as often as the first of them.
+    """
+    copies = (mix_sources(docs, doc_id=doc_id, text=text, **options)
+              .groupBy("key").agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    return (docs.withColumn("_key", F.xxhash64(doc_id, text)).join(copies, F.col("_key") == F.col("key"))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+            .select(docs.columns))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents: sources weigh 5, 2, 1 in turn and share 150% of all words."""
     return mix_sources(read(spark, data_dir, "documents")).select(

@@ -153,7 +153,7 @@ def near_copy_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     ``class_id`` is the smallest id among the documents connected by links,
     ``n_links`` the number of other documents linked to this one (copies
     included), ``n_linked_texts`` that of other texts.  ``text_hash`` tells
-    equal texts apart from others of their class.  A text without words, or a
+    equal texts from others of their class, ``class_hash`` names the class.  A text without words, or a
     NULL, links to nothing and is a class of its own.  Ids may repeat or be
     NULL; other columns are not read.
     """
@@ -193,10 +193,27 @@ def near_copy_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                      (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     named = rows.where("_size > 0").select("doc_id", "text_hash").join(known, "text_hash")
     least = named.groupBy("_class").agg(F.min("doc_id").alias("class_id"))
-    return (named.join(least, "_class").select("doc_id", "class_id", "n_links", "n_linked_texts", "text_hash")
+    return (named.join(least, "_class")
+            .select("doc_id", "class_id", "n_links", "n_linked_texts", "text_hash", F.col("_class").alias("class_hash"))
             .unionByName(rows.where("_size = 0").select(
                 "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"),
-                F.lit(0).cast("long").alias("n_linked_texts"), "text_hash")))
+                F.lit(0).cast("long").alias("n_linked_texts"), "text_hash", F.lit(None).cast("long").alias("class_hash"))))
+
+
+def drop_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Keep one row of each near-copy class, the one with the smallest id.
+
+    Rows without words stay, but a repeated row stays once.  All columns are
+    kept; ``options`` go to ``near_copy_classes``.
+    """
+    classes = near_copy_classes(docs, doc_id=doc_id, text=text, **options)
+    kept = (classes.where("class_hash IS NOT NULL").groupBy("class_hash")
+            .agg(F.min(F.struct("doc_id", "text_hash")).alias("_k")).select("_k.*")
+            .union(classes.where("class_hash IS NULL").select("doc_id", "text_hash")))
+    kept = kept.toDF("_kept_id", "_kept_hash")
+    return (docs.withColumn("_hash", F.xxhash64(text))
+            .join(kept, (F.col("_hash") == F.col("_kept_hash")) & F.col(doc_id).eqNullSafe(F.col("_kept_id")), "left_semi")
+            .dropDuplicates(["_hash", doc_id]).drop("_hash"))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ document with a smaller id.  Most windows occur once, so a count-min sketch
 goes first: tasks hash their windows to cells, merged counts per cell never
 underestimate a window, and every window in a cell with one entry is out.  A
 second row of cells counts only what passed the first.  What is left is
-grouped exactly by window hash, so nothing repeated is lost.
+grouped exactly by window hash, so nothing repeated is lost.  The sketch also
+tells which windows are very common; those are reduced before they are joined,
+the others meet in one shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.texts import read, text_bytes
@@ -56,13 +58,18 @@ def _count(batches: Iterator[pa.RecordBatch], words: int, sketch, bits: int) ->
                  .cast(pa.binary())], ["block", "cells"])
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the parts of each block (they follow each other): one bit per cell counted twice or more."""
+def _merge(batches: Iterator[pa.RecordBatch], common: int) -> Iterator[pa.RecordBatch]:
+    """Add up the parts of each block, which follow each other.
+
+    Returns one bit per cell counted twice or more, and the cells counted ``common`` times.
+    """
     last, counts = None, None
 
     def bits() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([last], pa.int32()), pa.array(
-            [np.packbits(counts > 1, bitorder="little").tobytes()])], ["block", "bits"])
+        often = np.flatnonzero(counts >= common).astype("<u2")
+        return pa.RecordBatch.from_arrays(
+            [pa.array([last], pa.int32()), pa.array([np.packbits(counts > 1, bitorder="little").tobytes()]),
+             pa.array([often.tobytes()])], ["block", "bits", "often"])
 
     for batch in batches:
         for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -80,29 +87,41 @@ def sketch_bits(text_bytes_total: int, most_bits: int) -> int:
     return min(most_bits, max(BLOCK_BITS, int(text_bytes_total * 2 // 3).bit_length()))
 
 
-def repeated_sketch(texts: DataFrame, words: int, most_bits: int):
-    """The merged sketch as a broadcast variable, and the number of bits of a cell's index."""
+def repeated_sketch(texts: DataFrame, words: int, most_bits: int, most_common: int = 100_000):
+    """The merged sketch and the sorted common cells as broadcast variables, and a cell index's bits.
+
+    A cell is common with more than one ``most_common``-th of all windows (and
+    1000 at least), so there are never more than ``most_common`` of them.
+    """
     context = texts.sparkSession.sparkContext
-    bits = sketch_bits(texts.agg(F.sum(F.octet_length("_t"))).first()[0] or 0, most_bits)
-    sketch = context.broadcast([])
-    for _ in ROWS:
+    total = texts.agg(F.sum(F.octet_length("_t"))).first()[0] or 0
+    bits = sketch_bits(total, most_bits)
+    common = max(1000, total // 2 // most_common)  # a window starts with a word: two bytes or more
+    sketch, often = context.broadcast([]), []
+    for row in range(len(ROWS)):
         repeated = np.zeros(1 << bits - 3, np.uint8)
         size = 1 << BLOCK_BITS - 3
         merged = (texts.select("_t").mapInArrow(lambda b, s=sketch: _count(b, words, s, bits), "block int, cells binary")
-                  .repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, bits binary"))
+                  .repartition("block").sortWithinPartitions("block")
+                  .mapInArrow(lambda b: _merge(b, common), "block int, bits binary, often binary"))
         for batch in merged.toArrow().to_batches():
-            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for block, part, cell in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 repeated[block * size:(block + 1) * size] = np.frombuffer(part.as_buffer(), np.uint8)
+                if row == 0:
+                    often.append(np.frombuffer(cell.as_buffer(), "<u2").astype(np.uint64) + np.uint64(block << BLOCK_BITS))
         sketch = context.broadcast([*sketch.value, repeated])
-    return sketch, bits
+    return sketch, context.broadcast(np.sort(np.concatenate(often or [np.empty(0, np.uint64)]))), bits
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], words: int, sketch, bits: int) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], words: int, sketch, often, bits: int,
+                 common: bool) -> Iterator[pa.RecordBatch]:
+    """Windows estimated as repeated, either the common ones or the others."""
     for batch in batches:
         doc, key = batch.column("_id").to_numpy(), batch.column("_key").to_numpy()
         for first, hashes, bounds in hash_words(batch.column("_t")):
             windows, at, row = text_runs(hashes, bounds, words)
             keep = passing(windows, sketch.value, bits)
+            keep &= np.isin(cells(windows, 0, bits), often.value) == common
             at, row = at[keep], row[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(windows[keep].view(np.int64)), pa.array(doc[first + row]), pa.array(key[first + row]),
@@ -132,18 +151,19 @@ def remove_repeated(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     The sketch has at most ``2**most_bits`` cells a row (64 MB as broadcast for
     29).  It is right at any size: beyond about half as many windows as cells
     it lets more of them through to the exact grouping.  Windows are compared
-    by 64-bit hashes.  One that fills a third of all documents is reduced to
-    its smallest id before the shuffle, and its join partition can be split.
+    by 64-bit hashes.  One that stands in a third of all documents is reduced
+    to its smallest id before the shuffle, and its join partition can be split.
     """
     docs = docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_t"),
         F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("_id"), F.xxhash64(doc_id, text).alias("_key"))
-    sketch, bits = repeated_sketch(docs, words, most_bits)
-    found = docs.select("_t", "_id", "_key").mapInArrow(
-        lambda b: _occurrences(b, words, sketch, bits), "window long, _id long, _key long, at int")
-    earliest = (found.groupBy("window").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-                .where("_first < _last").select("window", "_first"))
-    covered = (found.join(earliest, "window").where("_id > _first")
+    sketch, often, bits = repeated_sketch(docs, words, most_bits)
+    rare, common = (docs.select("_t", "_id", "_key").mapInArrow(
+        lambda b, c=c: _occurrences(b, words, sketch, often, bits, c), "window long, _id long, _key long, at int")
+        for c in (False, True))
+    earliest = common.groupBy("window").agg(F.min("_id").alias("_first"))
+    rare = rare.withColumn("_first", F.min("_id").over(Window.partitionBy("window")))
+    covered = (rare.unionByName(common.join(earliest, "window")).where("_id > _first")
                .groupBy("_key").agg(F.collect_set("at").alias("_starts")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

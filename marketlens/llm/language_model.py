@@ -1,11 +1,12 @@
 """Score documents by a word-pair language model with stupid backoff.
 
 The model is counted on the same corpus.  A word pair seen at least twice
-scores its share among the pairs that start alike; any other falls back to 0.4
+scores its count over that of its first word; any other falls back to 0.4
 times the share of its second word.  Words outside the vocabulary of the most
 frequent ones count together as one unknown word, so a pair fits in four
-bytes.  Pair counts are a table spread by hash; the pairs of every document
-are joined to it and their scores summed up per document.
+bytes.  Pairs of very frequent words are counted first and scored where the
+text is; all other pairs are spread by hash, meet their count there, and their
+scores are summed up per document.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.texts import read
 from marketlens.llm.word_hashes import hash_words
 
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
-NO_PAIR = -1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,35 +32,89 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs of each text with their counts; ``NO_PAIR`` for a text without words."""
-    known = vocabulary.value
+class PairModel:
+    """Word numbers by falling frequency, their counts, and the counts of common pairs."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, common_words: int, backoff: float,
+                 min_count: int) -> None:
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], order + FIRST_WORD
+        self.counts = np.concatenate([[total - counts.sum(), 0], counts])
+        self.total, self.backoff, self.min_count = total, backoff, min_count
+        self.common, self.pairs = common_words + FIRST_WORD, None
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], UNKNOWN)
+
+    def score(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Log10 score of each pair that occurs ``n`` times in the corpus."""
+        back = self.backoff * np.maximum(self.counts[pair & 0xFFFF], 1) / max(self.total, 1)
+        return np.log10(np.where(n >= self.min_count, n / np.maximum(self.counts[pair >> 16], 1), back))
+
+
+def text_pairs(texts: pa.Array, model: PairModel) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (first row, lengths, rows, pairs, counts): the distinct pairs of each text."""
+    for first, hashes, bounds in hash_words(texts):
+        word, lengths = model.number(hashes), np.diff(bounds)
+        before = np.concatenate([[START], word[:-1]])[:len(word)]
+        before[bounds[:-1][lengths > 0]] = START
+        found, counts = np.unique(np.repeat(np.arange(len(lengths)), lengths) << 32 | before << 16 | word,
+                                  return_counts=True)
+        yield first, lengths, found >> 32, found & 0xFFFFFFFF, counts
+
+
+def is_common(pair: np.ndarray, model: PairModel) -> np.ndarray:
+    return (pair >> 16 < model.common) & (pair & 0xFFFF < model.common)
+
+
+def _count_common(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Counts of the common pairs; pair -1 counts the texts with words."""
     for batch in batches:
-        for first, hashes, bounds in hash_words(batch.column("_t")):
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            word = np.where(known[at] == hashes, at + FIRST_WORD, UNKNOWN) if len(known) else np.zeros(len(hashes), int)
-            before = np.concatenate([[START], word[:-1]])[:len(word)]
-            lengths = np.diff(bounds)
-            before[bounds[:-1][lengths > 0]] = START
-            row = np.repeat(np.arange(len(lengths)), lengths)
-            found, counts = np.unique(row << 32 | before << 16 | word, return_counts=True)
-            empty = np.flatnonzero(lengths == 0)
-            row = np.concatenate([found >> 32, empty])
-            pair = np.concatenate([found & 0xFFFFFFFF, np.full(len(empty), NO_PAIR)])
+        for _, lengths, _, pair, counts in text_pairs(batch.column(0), shared.value):
+            keep = is_common(pair, shared.value)
+            pairs, of = np.unique(pair[keep], return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(first + row)), batch.column("_row").take(pa.array(first + row)),
-                 pa.array(pair), pa.array(np.concatenate([counts, np.zeros(len(empty), int)]).astype(np.int32))],
-                ["doc_id", "_row", "pair", "n"])
+                [pa.array(np.append(pairs, -1)),
+                 pa.array(np.append(np.bincount(of, counts[keep], len(pairs)), (lengths > 0).sum()).astype(np.int64))],
+                ["pair", "n"])
+
+
+def _score_common(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """A row per text with the score of its common pairs, and one for each other pair.
+
+    The former have a negative ``pair`` of their own, so they spread as well.
+    """
+    model = shared.value
+    for batch in batches:
+        ids, numbers = batch.column("doc_id"), batch.column("_row").to_numpy()
+        for first, lengths, row, pair, counts in text_pairs(batch.column("_t"), model):
+            here = is_common(pair, model)
+            n = model.pairs[1][np.searchsorted(model.pairs[0], pair[here])]
+            base = np.bincount(row[here], counts[here] * model.score(pair[here], n), len(lengths))
+            words = np.bincount(row[here], counts[here], len(lengths))
+            rows = first + np.concatenate([np.arange(len(lengths)), row[~here]])
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(rows)), pa.array(numbers[rows]),
+                 pa.array(np.concatenate([-1 - numbers[first:first + len(lengths)], pair[~here]])),
+                 pa.array(np.concatenate([words, counts[~here]]).astype(np.int32)),
+                 pa.array(np.concatenate([base, np.zeros((~here).sum())]))],
+                ["doc_id", "_row", "pair", "n", "base"])
 
 
 def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                    vocabulary_size: int = 65_000, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
+                    vocabulary_size: int = 65_000, common_words: int = 1000, backoff: float = 0.4,
+                    min_count: int = 2) -> DataFrame:
     """Log10 score of every document; one row per document.
 
     Returns ``doc_id``, ``n_words``, ``log_score`` (sum over the words) and
     ``word_score`` (mean per word; NULL for a text without words, or NULL).
     ``vocabulary_size`` is part of the model, at most 65,534: it bounds the
-    table that is broadcast.  All pairs of all texts are counted.  Ids are
+    table that is broadcast, as ``common_words`` squared bounds the common
+    pairs.  All pairs of all texts are counted; what is shuffled per pair is at
+    most as frequent as the word after the common ones.  Ids are
     carried along and may repeat or be NULL; other columns are not read.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_t"))
@@ -68,30 +122,28 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
              .groupBy("word").agg(F.sum("n").alias("n")))
     top = words.orderBy(F.desc("n"), "word").limit(min(vocabulary_size, 65_534)).toPandas()
     total = words.agg(F.sum("n")).first()[0] or 0
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    counts = top["n"].to_numpy(np.int64)[order]
-    vocabulary = docs.sparkSession.sparkContext.broadcast(hashes[order])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    pairs = (docs.withColumn("_row", F.monotonically_increasing_id())
-             .mapInArrow(lambda b: _pairs(b, vocabulary), f"doc_id {id_type}, _row long, pair long, n int"))
-    share = np.concatenate([[total - counts.sum(), 0], counts]) / max(total, 1)
+    model = PairModel(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total,
+                      common_words, backoff, min_count)
+    context = docs.sparkSession.sparkContext
+    words_only = context.broadcast(model)
+    common = (docs.select("_t").mapInArrow(lambda b: _count_common(b, words_only), "pair long, n long")
+              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair"))
+    pairs, counts = common["pair"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+    model.counts[START] = counts[pairs == -1].sum()
+    model.pairs = pairs[pairs >= 0], counts[pairs >= 0]
+    shared = context.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(pair: pa.Array, n: pa.Array, starts: pa.Array) -> pa.Array:
-        pair, n, starts = pair.to_numpy(), n.to_numpy(), starts.to_numpy()
-        seen = n >= min_count
-        return pa.array(np.log10(np.where(seen, n / np.maximum(starts, 1), backoff * np.maximum(share[pair & 0xFFFF], 1e-300))))
-
-    counted = pairs.where(F.col("pair") >= 0).groupBy("pair").agg(F.sum("n").alias("_n"))
-    # Pairs that start alike: the count of their first word, or of all texts for the start.
-    first = F.shiftright("pair", 16)
-    starts = counted.groupBy(first.alias("_first")).agg(F.sum("_n").alias("_starts"))
-    table = (counted.withColumn("_first", first).join(F.broadcast(starts), "_first")
-             .select("pair", score("pair", "_n", "_starts").alias("_score")))
-    return (pairs.join(table, "pair", "left").groupBy("_row", "doc_id")
-            .agg(F.sum("n").alias("n_words"), F.coalesce(F.sum(F.col("n") * F.col("_score")), F.lit(0.0)).alias("log_score"))
+    def score(pair: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(pair.to_numpy(), n.to_numpy()))
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = (docs.withColumn("_row", F.monotonically_increasing_id())
+            .mapInArrow(lambda b: _score_common(b, shared), f"doc_id {id_type}, _row long, pair long, n int, base double")
+            .withColumn("_n", F.sum("n").over(Window.partitionBy("pair"))))
+    part = F.when(F.col("pair") < 0, F.col("base")).otherwise(F.col("n") * score(F.greatest("pair", F.lit(0)), "_n"))
+    return (rows.withColumn("_part", part).groupBy("_row", "doc_id")
+            .agg(F.sum("n").alias("n_words"), F.sum("_part").alias("log_score"))
             .select("doc_id", "n_words", "log_score",
                     F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("word_score")))
 

@@ -110,7 +110,12 @@ def t_sf(t: Column, df: Column) -> Column:
 
 def t_two_sided(t: Column, df: Column) -> Column:
     """Column: twice the tail beyond |t|, never above 1."""
-    return F.least(F.lit(1.0), 2 * t_sf(F.abs(t), df))
+    return at_most_one(2 * t_sf(F.abs(t), df))
+
+
+def at_most_one(p: Column) -> Column:
+    """Column: p capped at 1; NULL stays NULL, which ``least`` alone would turn into 1."""
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), p))
 
 
 def dagostino_k2_value(n: float, skew: float, kurt: float) -> float:

@@ -29,7 +29,7 @@ def group_bandwidths(df: DataFrame, by: str, value: str) -> DataFrame:
     stats = df.groupBy(by).agg(
         F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"),
         F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    return (stats.where((F.col("_n") >= 2) & (F.col("_s") > 0))
+    return (stats.where((F.col("_n") >= 2) & (F.col("_lo") < F.col("_hi")))
             .withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))))
 
 

@@ -15,12 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.distributions import (dagostino_k2, mann_whitney_exact_sf, norm_ppf,
+from marketlens.functions.distributions import (at_most_one, dagostino_k2, mann_whitney_exact_sf, norm_ppf,
                                                 norm_sf, t_sf, t_two_sided, wilcoxon_exact_p)
 from marketlens.operators.ranks import mid_rank, value_counts_with_offsets
 from marketlens.operators.relational import join_by_groups
 
 
+def varies(x: Column) -> Column:
+    """Aggregate: whether the group has two different values.
+
+    Deviations of a constant group can come out slightly above zero when the
+    moments of several tasks are merged, so they don't tell.
+    """
+    return F.coalesce(F.min(x) < F.max(x), F.lit(False))
+
+
+def spread(moment: Column, x: Column) -> Column:
+    """Aggregate ``moment`` (a deviation or variance) of x, exactly zero for a constant group."""
+    return F.when(varies(x), moment).otherwise(moment * 0)
+
+
 def _join(left: DataFrame, right: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
     return join_by_groups(left, right, by, how)
 
@@ -32,7 +46,7 @@ def one_sample_t(df: DataFrame, value: str, mu: float, by: Sequence[str]) -> Dat
     by = list(by)
     x = F.col(value)
     agg = (df.where(x.isNotNull()).groupBy(*by)
-           .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("_s")))
+           .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), spread(F.stddev_samp(x), x).alias("_s")))
     ok = (F.col("n") >= 2) & (F.col("_s") > 0)
     t = F.when(ok, F.try_divide(F.col("mean") - F.lit(mu), F.col("_s") / F.sqrt(F.col("n"))))
     return (agg.withColumn("t", t)
@@ -68,9 +82,9 @@ def arm_moments(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequenc
     for name, label in zip(prefix, (a, b)):
         v = F.when(F.col(arm) == label, x)
         cols += [F.count(v).alias(f"n_{name}"), F.avg(v).alias(f"mean_{name}"),
-                 F.var_samp(v).alias(f"var_{name}")]
+                 spread(F.var_samp(v), v).alias(f"var_{name}")]
         if extra:
-            cols += [F.var_pop(v).alias(f"m2_{name}"), F.skewness(v).alias(f"skew_{name}"),
+            cols += [spread(F.var_pop(v), v).alias(f"m2_{name}"), F.skewness(v).alias(f"skew_{name}"),
                      (F.kurtosis(v) + 3).alias(f"kurt_{name}")]
     return df.groupBy(*by).agg(*cols)
 
@@ -125,12 +139,12 @@ def dagostino_pearson(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     by = list(by)
     x = F.col(value)
     m = (df.where(x.isNotNull()).groupBy(*by).agg(
-        F.count(x).alias("n"), F.var_pop(x).alias("_m2"),
+        F.count(x).alias("n"), spread(F.var_pop(x), x).alias("_m2"),
         F.skewness(x).alias("skewness"), (F.kurtosis(x) + 3).alias("kurtosis")))
     cols = dagostino_columns(F.col("n"), F.col("skewness"), F.col("kurtosis"), F.col("_m2"))
-    spread = F.col("_m2") > 0
-    return (m.withColumn("skewness", F.when(spread, F.col("skewness")))
-            .withColumn("kurtosis", F.when(spread, F.col("kurtosis")))
+    ok = F.col("_m2") > 0
+    return (m.withColumn("skewness", F.when(ok, F.col("skewness")))
+            .withColumn("kurtosis", F.when(ok, F.col("kurtosis")))
             .withColumn("k2", cols["k2"]).withColumn("p_value", cols["p_value"]).drop("_m2"))
 
 
@@ -168,7 +182,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str],
     x = F.col(value)
     data = df.where(x.isNotNull())
     stats = data.groupBy(*by).agg(F.count(x).alias("n"),
-                                  (F.var_pop(x) * F.count(x)).alias("_ssq"))
+                                  (spread(F.var_pop(x), x) * F.count(x)).alias("_ssq"))
     vc = value_counts_with_offsets(data, by, value)
     pos = (_join(vc, stats.select(*by, "n"), by)
            .select(*by, value, "n", F.explode(F.sequence(F.col("before") + 1,
@@ -204,7 +218,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str],
            .groupBy(*by).agg(F.sum(weight * F.col(value)).alias("_num")))
     res = _join(coeff, num, by)
     ok = (F.col("n") >= 3) & (F.col("_ssq") > 0)
-    res = res.withColumn("w", F.when(ok, F.least(F.lit(1.0), F.try_divide(
+    res = res.withColumn("w", F.when(ok, at_most_one(F.try_divide(
         F.col("_num") * F.col("_num"), F.col("_ssq")))))
     ln1w = F.log1p(-F.col("w"))
     res = res.withColumn("_ln1w", ln1w).withColumn("_gamma", _poly(_SW_SMALL_GAMMA, nd))
@@ -220,7 +234,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str],
          .when(F.col("n") == 3, p3)
          .when((F.col("n") <= 11) & (F.col("_ln1w") >= F.col("_gamma")), F.lit(0.0))
          .otherwise(norm_sf(F.col("_z"))))
-    return res.select(*by, "n", "w", F.least(F.lit(1.0), p).alias("p_value"),
+    return res.select(*by, "n", "w", at_most_one(p).alias("p_value"),
                       (F.col("n") > large).alias("large_sample"))
 
 
@@ -253,7 +267,7 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
     valid = (F.col("n_a") > 0) & (F.col("n_b") > 0)
     return per.select(
         *by, F.col("n_a").cast("bigint").alias("n_a"), F.col("n_b").cast("bigint").alias("n_b"),
-        F.when(valid, u).alias("u"),
+        F.when(valid & (sigma2 > 0), u).alias("u"),
         F.when(valid & (sigma2 > 0), z).alias("z"),
         # Python UDFs run on every row whatever the CASE, so the exact
         # distribution only receives inputs where the exact method applies.
@@ -284,22 +298,26 @@ def wilcoxon_signed_rank(df: DataFrame, diff: str, by: Sequence[str],
         F.sum(F.col("_np") * mid_rank()).alias("w_plus"),
         F.sum((F.col("t") - F.col("_np")) * mid_rank()).alias("w_minus"),
         F.sum(F.col("t").cast("double") ** 3 - F.col("t")).alias("_ties"))
-    small = (vc.join(per.where(F.col("n") <= exact_max_n).select(*by), by, "left_semi")
-             if by else vc)
+    small = (join_by_groups(vc, per.where(F.col("n") <= exact_max_n).select(*by), by, "left_semi")
+             if by else vc.where(F.lit((per.first()["n"] or 0) <= exact_max_n)))
     ranks = small.select(*by, F.explode(F.array_repeat(
         (2 * mid_rank()).cast("int"), F.col("t").cast("int"))).alias("_r2"))
     gathered = ranks.groupBy(*by).agg(F.collect_list("_r2").alias("_ranks"))
-    res = join_by_groups(per, gathered, by, "left")
+    # A group whose differences are all zero has no ranks but keeps its row, with n = 0.
+    groups = df.where(d.isNotNull()).groupBy(*by).agg(F.count(d).alias("_pairs"))
+    res = join_by_groups(groups, join_by_groups(per, gathered, by, "left"), by, "left")
+    res = res.withColumn("n", F.coalesce("n", F.lit(0)))
     nn = F.col("n").cast("double")
     stat = F.least("w_plus", "w_minus")
     var = nn * (nn + 1) * (2 * nn + 1) / 24.0 - F.col("_ties") / 48.0
     z = F.try_divide(stat - nn * (nn + 1) / 4.0, F.sqrt(var))
-    exact = F.col("n") <= exact_max_n
+    exact = F.col("n").between(1, exact_max_n)
     p = (F.when(exact, wilcoxon_exact_p(F.when(exact, F.col("_ranks")), stat))
-         .otherwise(F.least(F.lit(1.0), 2 * norm_sf(-z))))
+         .otherwise(at_most_one(2 * norm_sf(-z))))
     return res.select(*by, F.col("n").cast("bigint").alias("n"), "w_plus", "w_minus",
                       stat.alias("statistic"), p.alias("p_value"),
-                      F.when(exact, F.lit("exact")).otherwise(F.lit("asymptotic")).alias("method"))
+                      F.when(exact, F.lit("exact")).when(F.col("n") > 0, F.lit("asymptotic"))
+                      .alias("method"))
 
 
 # ------------------------------------------------------------ proportions
@@ -313,7 +331,7 @@ def proportion_z(df: DataFrame, success: str, p0: float, by: Sequence[str]) -> D
     ok = (share > 0) & (share < 1)
     z = F.when(ok, F.try_divide(share - F.lit(p0), F.sqrt(share * (1 - share) / F.col("n"))))
     return (m.withColumn("share", share.cast("double")).withColumn("z", z)
-            .withColumn("p_value", F.least(F.lit(1.0), 2 * norm_sf(F.abs(F.col("z"))))))
+            .withColumn("p_value", at_most_one(2 * norm_sf(F.abs(F.col("z"))))))
 
 
 def decide(p: Column, alpha: float = 0.05) -> Column:

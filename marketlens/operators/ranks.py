@@ -54,13 +54,13 @@ def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
         *by, "_f",
         F.floor(F.coalesce(F.sum("_ft").over(before_bin), F.lit(0)) * F.lit(buckets)
                 / F.sum("_ft").over(whole)).cast("int").alias("_b"))
-    bucketed = binned.join(ranges, [*by, "_f"]).drop("_f")
+    bucketed = join_by_groups(binned, ranges, [*by, "_f"]).drop("_f")
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("t").alias("_bt"))
     tw = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_b", F.coalesce(F.sum("_bt").over(tw), F.lit(0)).alias("_off"))
     iw = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     inner = bucketed.withColumn("_in", F.coalesce(F.sum("t").over(iw), F.lit(0)))
-    return (inner.join(offsets, [*by, "_b"])
+    return (join_by_groups(inner, offsets, [*by, "_b"])
             .select(*by, value, "t", *weights.keys(),
                     (F.col("_off") + F.col("_in")).alias("before")))
 

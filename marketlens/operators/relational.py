@@ -9,6 +9,8 @@ rows, and global extremes travel as one-row tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,9 +63,15 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def join_by_groups(left: DataFrame, right: DataFrame, by: Sequence[str],
                    how: str = "inner") -> DataFrame:
-    """Join per-group results on ``by``; with no groups both sides are one row."""
-    by = list(by)
-    return left.join(right, by, how) if by else attach_one_row(left, right)
+    """Join per-group results on ``by``; with no groups both sides are one row.
+
+    A group whose key is NULL matches itself, as it does in ``groupBy``.
+    """
+    if not by:
+        return attach_one_row(left, right)
+    other = right.withColumnsRenamed({c: f"_right_{c}" for c in by})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in by))
+    return left.join(other, same, how).drop(*(f"_right_{c}" for c in by))
 
 
 def keep_equal_to_global(df: DataFrame, value: str | Column, agg: str = "max") -> DataFrame:

@@ -57,8 +57,8 @@ def experiment_report(trial: DataFrame, by: list[str], alpha: float = ALPHA) ->
     for p, label in (("control", CONTROL), ("test", TEST)):
         v = F.when(g == label, x)
         cols += [F.count(v).alias(f"n_{p}"), F.avg(v).alias(f"mean_{p}"),
-                 F.var_samp(v).alias(f"var_{p}"), F.stddev_samp(v).alias(f"std_{p}"),
-                 F.var_pop(v).alias(f"m2_{p}"), F.skewness(v).alias(f"skew_{p}"),
+                 H.spread(F.var_samp(v), v).alias(f"var_{p}"), F.stddev_samp(v).alias(f"std_{p}"),
+                 H.spread(F.var_pop(v), v).alias(f"m2_{p}"), F.skewness(v).alias(f"skew_{p}"),
                  (F.kurtosis(v) + 3).alias(f"kurt_{p}")]
     m = arms.groupBy(*by).agg(*cols)
     for p in ("control", "test"):
@@ -181,7 +181,8 @@ def delivery_ttest_one_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_ttest_from_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = arm_rows(trial_rows(spark, data_dir))
     summary = rows.groupBy("city", "experiment_group").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("sigma"))
+        F.count("x").alias("n"), F.avg("x").alias("mean"),
+        H.spread(F.stddev_pop("x"), F.col("x")).alias("sigma"))
     return H.t_from_moments(summary, PROMISED_MINUTES).select(
         "city", "experiment_group", "n", "mean", "sigma", "t", "df", "p_value")
 

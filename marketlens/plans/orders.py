@@ -39,20 +39,18 @@ WHERE rn = 1
 """
 
 
-def upsert_current_orders(spark: SparkSession, changes: DataFrame, table_path: str,
-                          buckets: int = 64) -> None:
+def upsert_current_orders(spark: SparkSession, changes: DataFrame, table_path: str) -> None:
     """Merge order versions into the current-orders table at ``table_path``.
 
     Keeps the greatest version per order id, so older versions arriving late
-    never win and rerunning the same changes leaves the table unchanged; only
-    the hash buckets the changes touch are rewritten.
+    never win and rerunning the same changes leaves the table unchanged.
     """
     merge_into(spark, changes.select(*ORDER_COLUMNS), table_path, ["order_id"],
-               VERSION_ORDER, buckets)
+               VERSION_ORDER)
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path, ORDER_COLUMNS)
+    return read_merged(spark, table_path, ORDER_COLUMNS, ["order_id"], VERSION_ORDER)
 
 
 def orders_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting points at storage every executor can reach and
     is used as is.  Only when it is unset (a local session, as in tests) does
     the library take a fresh local folder and register it as the session's
-    checkpoint directory, so later calls find it again.
+    checkpoint directory, so later calls find it again.  A cluster without
+    the setting is an error: its machines would not see each other's files.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.split("[")[0] == "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     if not root:
         root = tempfile.mkdtemp(prefix="marketlens-")
         sc.setCheckpointDir(root)

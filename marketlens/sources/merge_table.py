@@ -1,30 +1,26 @@
-"""Keyed merge ("upsert") into Parquet tables laid out in hash buckets.
-
-A merged table keeps one row per key: the greatest by a version order.
-Because "keep the greatest version" is associative, commutative and
-idempotent, merging the same changes twice, or older changes after newer
-ones, leaves the table as it was -- which is what makes streaming
-micro-batches safe to replay after a failure.
-
-Only the buckets that a batch of changes touches are read and rewritten
-(dynamic partition pruning on a semi join, then dynamic partition
-overwrite), so the cost of a merge follows the size of the changes, not of
-the table.
+"""Keyed merge ("upsert") into Parquet tables that only ever grow by new folders.
+
+A merged table keeps one row per key: the greatest by a version order.  Every
+merge appends its changes as a folder of its own, and reading takes the
+greatest version per key over all folders.  A folder counts once Spark has
+marked it as finished, so a merge that stops halfway leaves the table as it
+was, and applying the same changes twice changes nothing.
+
+After a number of merges the table is compacted into one new folder, which
+replaces the earlier ones by its number.  Nothing is deleted: folders below
+the newest finished ``compact-`` one are no longer read and may be removed.
+One writer per table at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.relational import latest_per_key
-from marketlens.session import fresh_work_dir
-
-BUCKET = "_bucket"
-PART = "_part"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -33,78 +29,73 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
-    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a file stream with its schema.
 
     A table stored as a folder streams that folder; a table stored as one
     file streams it through a glob, since a stream source needs a folder or
-    a pattern.
+    a pattern.  A micro-batch takes all new files unless a number is given.
     """
     path = os.path.join(data_dir, f"{name}.parquet")
     if not is_directory(spark, path):
         path = os.path.join(data_dir, f"{name}.parque[t]")
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def _folders(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """(number, name, finished) of the table's folders, by number."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)]
+    return sorted((int(n.split("-")[1]), n, fs.exists(_fs_path(spark, f"{path}/{n}/_SUCCESS")[0]))
+                  for n in names if n.startswith(("change-", "compact-")))
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders that make up the table now."""
+    finished = [(number, name) for number, name, done in _folders(spark, path) if done]
+    base = max((n for n, name in finished if name.startswith("compact-")), default=-1)
+    return [f"{path}/{name}" for n, name in finished
+            if n > base or n == base and name.startswith("compact-")]
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+def append_folder(spark: SparkSession, rows: DataFrame, path: str, kind: str = "change",
+                  partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as the table's next folder."""
+    number = max((n for n, _, _ in _folders(spark, path)), default=0) + 1
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.parquet(f"{path}/{kind}-{number:09d}-{uuid.uuid4().hex[:8]}")
 
 
 def merge_into(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
-               order: Sequence[str], buckets: int = 64, part: Column | None = None) -> None:
+               order: Sequence[str], compact_after: int = 32) -> None:
     """Merge ``changes`` into the table at ``path``: greatest row per key wins.
 
     ``order`` names the version columns compared first (NULL lowest); the
     remaining columns break ties so the result never depends on row order.
-    ``part`` optionally adds a coarse partition (a non-NULL string that is
-    fixed for each key, such as a day): a batch then reads and rewrites only
-    the partitions and buckets it touches.  Rows are shuffled once by bucket,
-    so each bucket is merged and written by one task; size ``buckets`` to the
-    table (a bucket per few hundred MB) and keep it for the table's life.
-    The merged rows go to a staging table under the shared checkpoint folder
-    first -- computed once, and cut loose from the files about to be
-    replaced -- and then replace the touched partitions.
+    The cost follows the size of the changes; once ``compact_after`` folders
+    have gathered, the table is rewritten as one.
     """
-    cols = changes.columns
-    incoming = with_bucket(changes, keys, buckets)
-    layout = [BUCKET]
-    if part is not None:
-        incoming = incoming.withColumn(PART, part)
-        layout = [PART, BUCKET]
-    group = [*layout, *keys]
-    if not table_exists(spark, path):
-        merged = latest_per_key(incoming.repartition(*layout), group, list(order))
-        merged.write.partitionBy(*layout).parquet(path)
-        return
-    touched = incoming.select(*layout).distinct()
-    existing = (spark.read.parquet(path).join(touched, layout, "left_semi")
-                .select(*cols, *layout))
-    incoming = incoming.unionByName(existing)
-    merged = latest_per_key(incoming.repartition(*layout), group, list(order))
-    staging = fresh_work_dir(spark, "merge-staging")
-    merged.write.parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    hpath, fs = _fs_path(spark, path)
-    fs.delete(hpath, True)
+    append_folder(spark, latest_per_key(changes, keys, order), path)
+    if len(finished_folders(spark, path)) > compact_after:
+        append_folder(spark, _latest(spark, path, keys, order), path, "compact")
+
+
+def _latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return latest_per_key(spark.read.parquet(*finished_folders(spark, path)), keys, order)
 
 
-def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_merged(spark: SparkSession, path: str, columns: Sequence[str], keys: Sequence[str],
+                order: Sequence[str]) -> DataFrame:
+    """The current row of every key, as of the folders finished now."""
+    return _latest(spark, path, keys, order).select(*columns)

@@ -13,7 +13,7 @@ from marketlens.sources.tables import SCHEMAS
 
 
 def start_current_orders_stream(feed: DataFrame, table_path: str, checkpoint: str,
-                                available_now: bool = True, buckets: int = 64):
+                                available_now: bool = True):
     """Start a stream that merges every micro-batch of ``feed`` into the table.
 
     ``feed`` is a streaming DataFrame of order versions.  Progress lives in
@@ -21,8 +21,7 @@ def start_current_orders_stream(feed: DataFrame, table_path: str, checkpoint: st
     table because the merge keeps the greatest version per order.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_orders(batch.sparkSession, batch.select(*ORDER_COLUMNS), table_path,
-                              buckets)
+        upsert_current_orders(batch.sparkSession, batch.select(*ORDER_COLUMNS), table_path)
 
     writer = (feed.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))

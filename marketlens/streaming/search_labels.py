@@ -6,37 +6,35 @@ can change the label of the row before it.  Each micro-batch therefore:
 1. relabels every sequence the batch touches, from the searches already
    stored for those sequences plus the batch's rows, and merges those labels
    into the label table by searchid (later batches win);
-2. then stores the batch's rows in the search store, in a partition named
-   after the batch, overwritten on replay.
+2. then appends the batch's rows to the search store.
 
-Both steps are idempotent, and labels are written before rows are stored,
-so a batch replayed after a failure recomputes the same labels.  Stored rows
-and labels are laid out in hash buckets of the sequence key and searchid, so
-a batch reads back only the buckets of the sequences it touches.
+Labels are written before rows are stored, and exact copies of a row never
+change a label, so a batch replayed after a failure gives the same labels.
+Stored rows are partitioned by calendar period, so a batch reads back only the
+periods of the sequences it touches.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.plans.search import LABEL_COLUMNS, SEQUENCE_KEYS, label_searches
 from marketlens.session import fresh_work_dir
-from marketlens.sources.merge_table import merge_into, read_merged, stream_table, table_exists
+from marketlens.sources.merge_table import (append_folder, finished_folders, merge_into, read_merged,
+                                           stream_table)
 from marketlens.sources.tables import SCHEMAS
 
-SEQ_BUCKET = "_seq_bucket"
 DAY = "_period"
 BATCH = "_batch"
+COMPACT_AFTER = 32
 LOG_COLUMNS = [f.name for f in SCHEMAS["search_log"].fields]
 
 
-def _seq_bucket(buckets: int):
-    return F.pmod(F.xxhash64(*SEQUENCE_KEYS), F.lit(buckets)).cast("int")
-
-
 def period_part(period: str = "month"):
     """The calendar period of a search as a partition value ('none' for unknown parts).
 
@@ -51,39 +49,36 @@ def period_part(period: str = "month"):
 
 
 def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
-                  labels: str, buckets: int = 4, period: str = "month") -> None:
+                  labels: str, period: str = "month") -> None:
     """Apply one batch of raw log rows to the search store and label table."""
-    rows = (batch.select(*LOG_COLUMNS).withColumn(SEQ_BUCKET, _seq_bucket(buckets))
-            .withColumn(DAY, period_part(period)))
+    rows = batch.select(*LOG_COLUMNS).withColumn(DAY, period_part(period))
     seq = F.struct(*[F.col(k) for k in SEQUENCE_KEYS]).alias("_seq")
-    seqs = rows.select(seq, DAY, SEQ_BUCKET).dropDuplicates()
+    seqs = rows.select(seq, DAY).dropDuplicates()
     context = rows.select(*LOG_COLUMNS)
-    if table_exists(spark, store):
-        # Prune to the touched days and buckets first (partition pruning),
-        # then keep the touched sequences; the struct key matches NULL key
-        # parts like any other value.
-        stored = (spark.read.parquet(store)
-                  .join(seqs.select(DAY, SEQ_BUCKET).distinct(), [DAY, SEQ_BUCKET], "left_semi")
-                  .select(*LOG_COLUMNS, DAY, SEQ_BUCKET, seq)
-                  .join(seqs, ["_seq", DAY, SEQ_BUCKET], "left_semi")
+    if folders := finished_folders(spark, store):
+        # Prune to the touched periods first (partition pruning), then keep the
+        # touched sequences; the struct key matches NULL key parts like any
+        # other value.  The schema keeps periods text, whatever they look like.
+        schema = T.StructType([*SCHEMAS["search_log"].fields, T.StructField(DAY, T.StringType())])
+        stored = [spark.read.schema(schema).parquet(folder) for folder in folders]
+        stored = (reduce(DataFrame.unionByName, stored)
+                  .join(seqs.select(DAY).distinct(), DAY, "left_semi")
+                  .select(*LOG_COLUMNS, DAY, seq).join(seqs, ["_seq", DAY], "left_semi")
                   .select(*LOG_COLUMNS))
         context = context.unionByName(stored)
     fresh = label_searches(context).withColumn(BATCH, F.lit(batch_id))
-    merge_into(spark, fresh, labels, ["searchid"], [BATCH], buckets, part=period_part(period))
-    (rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY, SEQ_BUCKET, BATCH).parquet(store))
+    merge_into(spark, fresh, labels, ["searchid"], [BATCH])
+    append_folder(spark, rows, store, partition_by=[DAY])
+    if len(folders) >= COMPACT_AFTER:
+        whole = [spark.read.schema(schema).parquet(f) for f in finished_folders(spark, store)]
+        append_folder(spark, reduce(DataFrame.unionByName, whole).distinct(), store, "compact", [DAY])
 
 
 def start_search_label_stream(log: DataFrame, store: str, labels: str, checkpoint: str,
-                              available_now: bool = True, buckets: int = 4,
-                              period: str = "month"):
-    """Start the labelling stream; ``buckets`` and ``period`` lay out both tables.
-
-    Keep both settings for the life of the tables.
-    """
+                              available_now: bool = True, period: str = "month"):
+    """Start the labelling stream; keep ``period`` for the life of the search store."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        relabel_batch(batch.sparkSession, batch, batch_id, store, labels, buckets, period)
+        relabel_batch(batch.sparkSession, batch, batch_id, store, labels, period)
 
     writer = log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -91,7 +86,7 @@ def start_search_label_stream(log: DataFrame, store: str, labels: str, checkpoin
 
 
 def read_labels(spark: SparkSession, labels: str) -> DataFrame:
-    return read_merged(spark, labels, LABEL_COLUMNS)
+    return read_merged(spark, labels, LABEL_COLUMNS, ["searchid"], [BATCH])
 
 
 def search_labels_stream(spark: SparkSession, data_dir: str) -> DataFrame:

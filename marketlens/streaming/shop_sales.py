@@ -21,7 +21,7 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_daily_sales_stream(lines: DataFrame, table_path: str, checkpoint: str,
-                             available_now: bool = True, buckets: int = 16):
+                             available_now: bool = True):
     """Aggregate streaming sales lines per day and shop into ``table_path``.
 
     The running totals live in Spark's state store (checkpointed), and every
@@ -36,7 +36,7 @@ def start_daily_sales_stream(lines: DataFrame, table_path: str, checkpoint: str,
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into(batch.sparkSession, batch.withColumn("_batch", F.lit(batch_id)),
-                   table_path, ["date", "shopnumber"], ["_batch"], buckets)
+                   table_path, ["date", "shopnumber"], ["_batch"])
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
@@ -44,13 +44,17 @@ def start_daily_sales_stream(lines: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
+def read_daily_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_merged(spark, table_path, DAILY_COLUMNS, ["date", "shopnumber"], ["_batch"])
+
+
 def shop_daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales lines into a fresh daily table and read it."""
     work = fresh_work_dir(spark, "shop-sales-stream")
     table = os.path.join(work, "daily")
     lines = stream_table(spark, data_dir, "shop_sales", SCHEMAS["shop_sales"])
     start_daily_sales_stream(lines, table, os.path.join(work, "checkpoint")).awaitTermination()
-    return read_merged(spark, table, DAILY_COLUMNS)
+    return read_daily_sales(spark, table)
 
 
 SHOP_DAILY_SALES_STREAM_SQL = """

@@ -87,7 +87,7 @@ def test_daily_sales_stream_counts_late_lines_once(spark, tmp_dir):
     src = _write_parts(spark, files, SCHEMAS["shop_sales"], f"{tmp_dir}/in", first=2)
     shop_sales.start_daily_sales_stream(src, table, cp).awaitTermination()
     got = {(r.date, r.shopnumber): (r.lines, r.units) for r in
-           spark.read.parquet(table).select(*shop_sales.DAILY_COLUMNS).collect()}
+           shop_sales.read_daily_sales(spark, table).collect()}
     assert got == {(d1, 1): (2, 2), (d2, 1): (1, 3), (d1, 2): (1, 4)}
 
 

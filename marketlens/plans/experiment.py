@@ -89,6 +89,12 @@ def delivery_time_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numeric(trial, "delivery_time", ["experiment_group"])
 
 
+def delivery_time_by_city_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery-time summary per city and arm, to spot cities that drive the result."""
+    rows = arm_rows(trial_rows(spark, data_dir)).where(F.col("x").isNotNull())
+    return describe_numeric(rows, "x", ["city", "experiment_group"])
+
+
 def delivery_time_quantiles_approx(spark: SparkSession, data_dir: str,
                                    accuracy: int = 10_000) -> DataFrame:
     """Quartiles per city and arm from Spark's bounded-memory quantile sketch.
@@ -241,6 +247,12 @@ SELECT experiment_group, count({_X}) AS count, avg({_X}) AS mean, stddev_samp({_
 FROM {_TRIAL_SQL} t WHERE experiment_group IS NOT NULL GROUP BY experiment_group
 """
 
+DELIVERY_TIME_BY_CITY_DESCRIBE_SQL = f"""
+SELECT city, experiment_group, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM {_ARMS_SQL} a WHERE x IS NOT NULL GROUP BY city, experiment_group
+"""
+
 DELIVERY_MISSING_ROWS_SQL = f"""
 SELECT * FROM {_TRIAL_SQL} t WHERE delivery_time IS NULL OR isnan(delivery_time)
 """

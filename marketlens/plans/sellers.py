@@ -52,15 +52,18 @@ HAVING count(DISTINCT category) > 1 ORDER BY seller_id
 
 
 def poor_tenure(sellers: DataFrame, as_of: dt.date = dt.date(2025, 1, 1),
-                exclude: str = EXCLUDED_CATEGORY, threshold: int = POOR_BELOW) -> DataFrame:
+                exclude: str = EXCLUDED_CATEGORY, threshold: int = POOR_BELOW,
+                poor_spread: bool = False) -> DataFrame:
     """Whole 30-day months since first registration of poor multi-category sellers.
 
     ``delivery_spread`` is the spread of delivery days over all sellers of
-    the filtered input, poor or not, attached from a one-row aggregate.
+    the filtered input, or with ``poor_spread`` over the poor ones only,
+    attached from a one-row aggregate.
     """
     per = _per_seller(sellers, exclude)
-    spread = per.agg((F.max("_max_dd") - F.min("_min_dd")).alias("delivery_spread"))
     poor = per.where((F.col("categories") > 1) & (F.col("revenue") < threshold))
+    spread = (poor if poor_spread else per).agg(
+        (F.max("_max_dd") - F.min("_min_dd")).alias("delivery_spread"))
     months = F.floor(F.datediff(F.lit(as_of), F.col("first_reg")) / 30).cast("bigint")
     return (attach_one_row(poor, spread)
             .select("seller_id", months.alias("months"), "delivery_spread")
@@ -71,6 +74,21 @@ def poor_seller_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return poor_tenure(read_table(spark, data_dir, "sellers"))
 
 
+def poor_seller_tenure_poor_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenure report with delivery days compared among poor sellers only."""
+    return poor_tenure(read_table(spark, data_dir, "sellers"), poor_spread=True)
+
+
+POOR_SELLER_TENURE_POOR_SPREAD_SQL = """
+WITH s AS (SELECT seller_id, min(date_reg) AS first_reg, min(delivery_days) AS lo, max(delivery_days) AS hi
+           FROM sellers WHERE category <> 'Bedding' GROUP BY seller_id
+           HAVING count(DISTINCT category) > 1 AND sum(revenue) < 50000)
+SELECT seller_id, CAST(floor(date_diff('day', first_reg, DATE '2025-01-01') / 30) AS BIGINT) AS months,
+       (SELECT max(hi) - min(lo) FROM s) AS delivery_spread
+FROM s ORDER BY seller_id
+"""
+
+
 POOR_SELLER_TENURE_SQL = """
 WITH f AS (SELECT * FROM sellers WHERE category <> 'Bedding'),
 s AS (SELECT seller_id, count(DISTINCT category) AS categories, sum(revenue) AS revenue,
@@ -82,15 +100,17 @@ FROM s WHERE categories > 1 AND revenue < 50000 ORDER BY seller_id
 
 
 def category_pairs(sellers: DataFrame, since: dt.date = dt.date(2022, 1, 1), n: int = 2,
-                   min_revenue: int = 75000) -> DataFrame:
+                   min_revenue: int = 75000, distinct: bool = False) -> DataFrame:
     """Recent sellers with ``n`` category rows and enough revenue, as a name pair.
 
+    With ``distinct`` a category counts once, however often a seller lists it.
+
     Only two-row sellers qualify by default, so the pair is built from the
     least and greatest category with two scalar aggregates instead of
     collecting each seller's categories into a list.
     """
     per = sellers.groupBy("seller_id").agg(
-        F.count("category").alias("_rows"), F.min("date_reg").alias("_first"),
+        (F.countDistinct if distinct else F.count)("category").alias("_rows"), F.min("date_reg").alias("_first"),
         F.sum("revenue").alias("_revenue"),
         F.min("category").alias("_lo"), F.max("category").alias("_hi"),
         *([F.array_join(F.sort_array(F.collect_set("category")), " - ").alias("_set")]
@@ -107,6 +127,18 @@ def seller_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_pairs(read_table(spark, data_dir, "sellers"))
 
 
+def seller_category_pairs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs of sellers active in exactly two different categories."""
+    return category_pairs(read_table(spark, data_dir, "sellers"), distinct=True)
+
+
+SELLER_CATEGORY_PAIRS_DISTINCT_SQL = """
+SELECT seller_id, min(category) || ' - ' || max(category) AS category_pair
+FROM sellers GROUP BY seller_id
+HAVING min(date_reg) >= DATE '2022-01-01' AND count(DISTINCT category) = 2 AND sum(revenue) >= 75000
+"""
+
+
 SELLER_CATEGORY_PAIRS_SQL = """
 SELECT seller_id, array_to_string(list_sort(list_distinct(list(category))), ' - ') AS category_pair
 FROM sellers GROUP BY seller_id

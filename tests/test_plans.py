@@ -9,10 +9,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_labelling_windows_are_chunked_and_shuffle_once(spark, sf001):
+def test_labelling_windows_are_chunked(spark, sf001):
     plan = _plan(search.final_search_labels(spark, sf001))
-    # Rows are shuffled once, on (sequence, chunk); no window sorts a whole
-    # sequence of raw rows, and no row-at-a-time Python runs.
+    # Rows are shuffled on (sequence, chunk); no window sorts a whole sequence
+    # of raw rows, and no row-at-a-time Python runs.
     assert plan.count("REPARTITION_BY_COL") >= 1
     assert "hashpartitioning(searchid" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

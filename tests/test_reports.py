@@ -2,14 +2,15 @@ import os
 
 import pytest
 
-from marketlens.plans import sellers, shoppers, shops, staff
+from marketlens.plans import experiment, sellers, shoppers, shops, staff
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (shoppers, "buyers_by_age"), (shoppers, "buyers_by_age_band"),
     (shoppers, "shopper_profile_counts"), (shoppers, "keyword_average_price"),
     (sellers, "seller_segments"), (sellers, "poor_seller_tenure"),
-    (sellers, "seller_category_pairs"),
+    (sellers, "seller_category_pairs"), (sellers, "seller_category_pairs_distinct"),
+    (sellers, "poor_seller_tenure_poor_spread"), (experiment, "delivery_time_by_city_describe"),
     (staff, "industry_top_earner_all_ties"), (staff, "industry_bottom_earner_all_ties"),
     (staff, "industry_top_earner_one"), (staff, "industry_bottom_earner_one"),
     (shops, "shop_day_totals"), (shops, "city_category_sales"), (shops, "city_category_share"),

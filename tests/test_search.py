@@ -18,23 +18,24 @@ def _ts(h, m, s=0, day=15):
     return dt.datetime(2024, 9, day, h, m, s)
 
 
-def test_golden_nine_searches(spark):
-    # Made-up searches: only text lengths matter (Cyrillic and a trailing space included).
+def test_labels_of_two_short_sessions(spark):
+    # Made-up searches of one Android and one Apple user.
+    def row(searchid, user, device, at, text):
+        return (searchid, 2024, 9, 15, user, at, device, user + 100, text, at)
+
     rows = [
-        (1, 2024, 9, 15, 1, _ts(9, 14), "Android", 2, "x" * 12, _ts(9, 14)),
-        (7, 2024, 9, 15, 1, _ts(12, 0), "Android", 2, "я" * 11 + " ", _ts(12, 0)),
-        (8, 2024, 9, 15, 1, _ts(12, 2), "Android", 2, "y" * 10, _ts(12, 2)),
-        (9, 2024, 9, 15, 1, _ts(12, 4), "Android", 2, "z" * 11, _ts(12, 4)),
-        (2, 2024, 9, 15, 3, _ts(18, 12), "Apple", 1, "a" * 17, _ts(18, 12)),
-        (3, 2024, 9, 15, 3, _ts(18, 16), "Apple", 1, "b" * 33, _ts(18, 16)),
-        (4, 2024, 9, 15, 3, _ts(18, 18), "Apple", 1, "c" * 23, _ts(18, 18)),
-        (5, 2024, 9, 15, 3, _ts(18, 18, 15), "Apple", 1, "d" * 18, _ts(18, 18, 15)),
-        (6, 2024, 9, 15, 3, _ts(18, 22, 30), "Apple", 1, "e" * 18, _ts(18, 22, 30)),
+        row(101, 21, "Android", _ts(8, 30), "winter boots for kids"),  # shorter after 90 s
+        row(102, 21, "Android", _ts(8, 31, 30), "boots"),              # longer after 30 s
+        row(103, 21, "Android", _ts(8, 32), "boots red"),              # the next is far away
+        row(104, 21, "Android", _ts(9, 10), "lamp"),                   # the last one
+        row(201, 22, "Apple", _ts(20, 0), "phone case"),               # shorter, but after 40 s
+        row(202, 22, "Apple", _ts(20, 0, 40), "case"),                 # longer after 120 s
+        row(203, 22, "Apple", _ts(20, 2, 40), "case blue"),
     ]
     labels = {r.searchid: r.is_final for r in search.label_searches(_log_rows(spark, rows)).collect()}
-    assert labels == {1: 1, 7: 2, 8: 0, 9: 1, 2: 1, 3: 2, 4: 0, 5: 1, 6: 1}
+    assert labels == {101: 2, 102: 0, 103: 1, 104: 1, 201: 0, 202: 0, 203: 1}
     report = search.final_search_report_of(_log_rows(spark, rows))
-    assert [r.searchid for r in report.collect()] == [1, 7, 9]
+    assert [r.searchid for r in report.collect()] == [101, 103, 104]
 
 
 def test_label_edges(spark):

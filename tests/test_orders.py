@@ -35,16 +35,16 @@ def test_upsert_ignores_late_older_versions_and_reruns(spark, tmp_dir):
     table = f"{tmp_dir}/orders"
     first = spark.createDataFrame([_v(1, "Pending", 1), _v(2, "Pending", 1)],
                                   SCHEMAS["market_orders"])
-    orders.upsert_current_orders(spark, first, table, buckets=4)
+    orders.upsert_current_orders(spark, first, table)
     newer = spark.createDataFrame([_v(1, "Approved", 2), _v(1, "Approved", 2)],
                                   SCHEMAS["market_orders"])
-    orders.upsert_current_orders(spark, newer, table, buckets=4)
+    orders.upsert_current_orders(spark, newer, table)
     # An older version arriving late, and a tie on updated_at won by status.
     late = spark.createDataFrame([_v(1, "Pending", 0), _v(2, "Cancel", 1)],
                                  SCHEMAS["market_orders"])
-    orders.upsert_current_orders(spark, late, table, buckets=4)
+    orders.upsert_current_orders(spark, late, table)
     state = {r.order_id: r.order_status for r in orders.read_current_orders(spark, table).collect()}
     assert state == {1: "Approved", 2: "Pending"}
     before = sorted(rows_of_spark(orders.read_current_orders(spark, table)))
-    orders.upsert_current_orders(spark, late, table, buckets=4)
+    orders.upsert_current_orders(spark, late, table)
     assert sorted(rows_of_spark(orders.read_current_orders(spark, table))) == before

@@ -21,12 +21,15 @@ CHUNK = "_chunk"
 
 
 def with_sequence_key(df: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
-    """Pack the sequence key into one struct column and add the chunk column.
+    """Move the sequence key into one struct column and add the chunk column.
 
     A struct compares field by field with NULL equal to NULL, so NULL key
-    parts group, partition and join like any other value.
+    parts group, partition and join like any other value.  A NULL chunk
+    counts as chunk 0.
     """
-    return df.withColumn(SEQ, F.struct(*[F.col(k) for k in keys])).withColumn(CHUNK, chunk)
+    rest = [F.col(c) for c in df.columns if c not in keys]
+    return df.select(F.struct(*[F.col(k) for k in keys]).alias(SEQ),
+                     F.coalesce(chunk, F.lit(0)).alias(CHUNK), *rest)
 
 
 def next_in_sequence(df: DataFrame, order: Sequence[str], carry: Sequence[str],
@@ -55,7 +58,9 @@ def _neighbour(df: DataFrame, order: Sequence[str], carry: Sequence[str],
     flag = "_has_next" if forward else "_has_prev"
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
     # One shuffle of the rows on (sequence, chunk); removing copies, the
-    # window and the chunk edges all reuse that partitioning.
+    # window and the chunk edges all reuse that partitioning.  Both the window
+    # and the edges need the key struct, the order and the carried columns, so
+    # a caller that passes no others gets the same shuffle for both.
     parts = df.repartition(SEQ, CHUNK)
     if dedupe:
         parts = parts.dropDuplicates([SEQ, CHUNK, *dedupe])
@@ -78,6 +83,6 @@ def _neighbour(df: DataFrame, order: Sequence[str], carry: Sequence[str],
     out = (inner.join(edges, [SEQ, CHUNK], "left")
            .withColumn("_nb", F.coalesce(F.col("_nb"), F.col("_cross"))))
     return out.select(
-        *[c for c in df.columns if c not in (SEQ, CHUNK)],
+        f"{SEQ}.*", *[c for c in df.columns if c not in (SEQ, CHUNK)],
         *[F.col(f"_nb.{c}").alias(prefix + c) for c in carry],
         F.col("_nb").isNotNull().alias(flag))

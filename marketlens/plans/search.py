@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.quality import check_constraints
 from marketlens.operators.sequences import next_in_sequence, with_sequence_key
@@ -168,53 +169,55 @@ UNION ALL SELECT 'month_range', count(*) FILTER (WHERE month NOT BETWEEN 1 AND 1
 """
 
 
-def split_by_rules(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw log into accepted rows (one per searchid) and rejects.
+def sort_by_rules(log: DataFrame) -> DataFrame:
+    """Sort the raw log into table ``search`` (one row per searchid) or ``quarantine``.
 
     Copies of a searchid that agree in every column collapse to one row;
     when they disagree, every copy is rejected under ``searchid_unique``.
-    Rejected rows keep all columns and gain ``rules``, the broken rules.
+    All columns stay; ``rules`` lists the broken rules and ``table`` says where
+    a row belongs.  Copies meet in one shuffle on searchid.
     """
-    cols = log.columns
-    whole = F.struct(*[F.col(c) for c in cols])
-    # Copies of one id sit together after one shuffle on searchid; the
-    # window compares them there and the later de-duplication reuses it.
+    whole = F.struct(*[F.col(c) for c in log.columns])
     same = Window.partitionBy("searchid")
-    flags = _rule_flags()
     broken = F.filter(F.array(
-        *[F.when(cond, F.lit(name)) for name, cond in flags.items()],
+        *[F.when(cond, F.lit(name)) for name, cond in _rule_flags().items()],
         F.when(~F.col("_same"), F.lit("searchid_unique"))), lambda x: x.isNotNull())
     checked = (log.withColumn("_same", F.min(whole).over(same).eqNullSafe(F.max(whole).over(same)))
+               .withColumn("_copy", F.row_number().over(same.orderBy("searchid")))
                .withColumn("rules", broken))
-    accepted = (checked.where(F.size("rules") == 0).select(*cols)
-                .dropDuplicates(["searchid"]))
-    rejected = checked.where(F.size("rules") > 0).select(*cols, "rules")
-    return accepted, rejected
+    good = F.size("rules") == 0
+    return (checked.where(~good | (F.col("_copy") == 1))
+            .withColumn("table", F.when(good, F.lit("search")).otherwise(F.lit("quarantine")))
+            .drop("_same", "_copy"))
+
+
+def loaded_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Table ``search`` or ``quarantine`` (with ``rules``) as :func:`load_search_log` left it."""
+    schema = T.StructType([*SCHEMAS["search_log"].fields,
+                           T.StructField("rules", T.ArrayType(T.StringType())),
+                           T.StructField("table", T.StringType())])
+    rows = spark.read.schema(schema).parquet(os.path.join(out_dir, "search_load"))
+    return rows.where(F.col("table") == table).drop("table", *["rules"] * (table == "search"))
 
 
 def load_search_log(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, int]:
-    """Load a raw search-log export into ``out_dir``/search and ``out_dir``/quarantine.
+    """Load a raw search-log export into ``out_dir``/search_load, one folder per table.
 
-    The export is read with the declared schema, accepted rows replace the
-    search table and rejects replace the quarantine; returns both counts.
-    Rerunning on the same input rewrites the same tables.
+    The export is read once, with the declared schema, and one write replaces
+    both the accepted and the rejected rows.  Returns both counts, which come
+    from the file footers.  Rerunning on the same input rewrites the same tables.
     """
     raw = spark.read.schema(SCHEMAS["search_log"]).parquet(raw_path)
-    accepted, rejected = split_by_rules(raw)
-    write_table(accepted, os.path.join(out_dir, "search"))
-    write_table(rejected, os.path.join(out_dir, "quarantine"))
-    counts = {
-        "accepted": spark.read.parquet(os.path.join(out_dir, "search")).count(),
-        "rejected": spark.read.parquet(os.path.join(out_dir, "quarantine")).count(),
-    }
-    return counts
+    write_table(sort_by_rules(raw), os.path.join(out_dir, "search_load"), partition_by=["table"])
+    return {"accepted": loaded_table(spark, out_dir, "search").count(),
+            "rejected": loaded_table(spark, out_dir, "quarantine").count()}
 
 
 def search_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the search log into a fresh folder and return the accepted table."""
     out_dir = fresh_work_dir(spark, "search-load")
     load_search_log(spark, os.path.join(data_dir, "search_log.parquet"), out_dir)
-    return spark.read.schema(SCHEMAS["search_log"]).parquet(os.path.join(out_dir, "search"))
+    return loaded_table(spark, out_dir, "search")
 
 
 SEARCH_LOG_LOAD_SQL = """

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from marketlens.plans import orders, search, shops, staff
 
 
@@ -9,11 +11,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_labelling_windows_are_chunked(spark, sf001):
-    plan = _plan(search.final_search_labels(spark, sf001))
-    # Rows are shuffled on (sequence, chunk); no window sorts a whole sequence
-    # of raw rows, and no row-at-a-time Python runs.
-    assert plan.count("REPARTITION_BY_COL") >= 1
+@pytest.mark.parametrize("job", [search.final_search_labels, search.daily_search_outcomes,
+                                 search.search_session_lengths])
+def test_labelling_shuffles_the_log_once(spark, sf001, job):
+    labels = job(spark, sf001)
+    labels.collect()
+    plan = _plan(labels).split("Initial Plan")[0]
+    # Rows are shuffled on (sequence, chunk), where no window sorts a whole
+    # sequence; the lookup across chunks reuses that shuffle and its scan.
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") == 1
     assert "hashpartitioning(searchid" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 

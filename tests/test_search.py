@@ -102,10 +102,10 @@ def test_load_writes_tables_and_quarantine(spark, odd, tmp_dir):
     again = search.load_search_log(spark, f"{odd}/search_log.parquet", tmp_dir)
     assert counts == again
     raw = duck(odd).execute("SELECT count(*) FROM search_log").fetchall()[0][0]
-    q = spark.read.parquet(f"{tmp_dir}/quarantine")
+    q = search.loaded_table(spark, tmp_dir, "quarantine")
     assert counts["rejected"] == q.count() > 0
     # Every input row is kept (once per searchid) or quarantined.
-    distinct_kept = spark.read.parquet(f"{tmp_dir}/search").count()
+    distinct_kept = search.loaded_table(spark, tmp_dir, "search").count()
     assert distinct_kept == counts["accepted"]
     assert counts["accepted"] + counts["rejected"] <= raw
     rules = {r for row in q.select(F.explode("rules").alias("r")).collect() for r in row}

@@ -41,8 +41,9 @@ def _join(left: DataFrame, right: DataFrame, by: list[str], how: str = "inner")
 
 # ---------------------------------------------------------------- t tests
 
-def one_sample_t(df: DataFrame, value: str, mu: float, by: Sequence[str]) -> DataFrame:
-    """n, mean, t = (mean - mu) / (s / sqrt n), df = n - 1, two-sided p."""
+def one_sample_t(df: DataFrame, value: str, mu: float, by: Sequence[str],
+                 alternative: str = "two-sided") -> DataFrame:
+    """n, mean, t = (mean - mu) / (s / sqrt n), df = n - 1 and p for the alternative."""
     by = list(by)
     x = F.col(value)
     agg = (df.where(x.isNotNull()).groupBy(*by)
@@ -51,7 +52,7 @@ def one_sample_t(df: DataFrame, value: str, mu: float, by: Sequence[str]) -> Dat
     t = F.when(ok, F.try_divide(F.col("mean") - F.lit(mu), F.col("_s") / F.sqrt(F.col("n"))))
     return (agg.withColumn("t", t)
             .withColumn("df", (F.col("n") - 1).cast("bigint"))
-            .withColumn("p_value", t_two_sided(F.col("t"), F.col("df")))
+            .withColumn("p_value", p_for(F.col("t"), F.col("df"), alternative))
             .drop("_s"))
 
 
@@ -168,55 +169,56 @@ def _poly(coefs: list[float], x: Column) -> Column:
     return out
 
 
+def _normal_position(i: Column, n: Column) -> Column:
+    """Expected i-th smallest of n standard normal values (Blom's approximation)."""
+    return norm_ppf((i - 0.375) / (n + 0.25))
+
+
 def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str],
-                 large: int = 5000) -> DataFrame:
+                 large: int = 5000, run_block: int = 4096) -> DataFrame:
     """Shapiro-Wilk W with Royston's approximate weights and p-value per group.
 
-    Order statistics come from the distributed value counts, so every row
-    gets its position i without sorting a group in one task; the expected
-    normal order statistics m_i are a JVM expression of (i, n), evaluated
-    once per row.  The two largest m (needed for Royston's corrections) are
-    picked up by the same aggregate that sums the squares.
+    Positions come from the distributed value counts, so no group is sorted in
+    one task; a run of tied rows is cut into blocks of ``run_block`` positions
+    that are dealt over the tasks.  The expected normal order statistics m_i
+    are a JVM expression of (i, n).  All weights are m_i times one factor but
+    for the two at each end, which are set apart in the final row of a group:
+    one pass over the positions gives both sum(m_i^2) and sum(m_i x_i).
     """
     by = list(by)
     x = F.col(value)
     data = df.where(x.isNotNull())
-    stats = data.groupBy(*by).agg(F.count(x).alias("n"),
+    stats = data.groupBy(*by).agg(F.count(x).alias("n"), F.avg(x).alias("_mean"),
                                   (spread(F.var_pop(x), x) * F.count(x)).alias("_ssq"))
-    vc = value_counts_with_offsets(data, by, value)
-    pos = (_join(vc, stats.select(*by, "n"), by)
-           .select(*by, value, "n", F.explode(F.sequence(F.col("before") + 1,
-                                                         F.col("before") + F.col("t"))).alias("i"))
-           .withColumn("_p", (F.col("i") - 0.375) / (F.col("n") + 0.25)))
-    pos = pos.withColumn("_m", norm_ppf(F.col("_p"))).drop("_p")
+    runs = _join(value_counts_with_offsets(data, by, value), stats, by)
+    start = F.col("before") + F.col("_block") * run_block
+    pos = (runs.withColumn("_block", F.explode(F.sequence(
+               F.lit(0).cast("bigint"), F.floor((F.col("t") - 1) / run_block))))
+           .repartition(*by, value, "_block")
+           .select(*by, "n", "_ssq", (x - F.col("_mean")).alias("_x"), F.explode(F.sequence(
+               start + 1, F.least(start + run_block, F.col("before") + F.col("t")))).alias("i"))
+           .withColumn("_m", _normal_position(F.col("i"), F.col("n"))))
     i, n = F.col("i"), F.col("n")
-    mm = pos.groupBy(*by).agg(
-        F.sum(F.col("_m") * F.col("_m")).alias("_mm"),
-        F.max(F.when(i == n, F.col("_m"))).alias("_mn"),
-        F.max(F.when(i == n - 1, F.col("_m"))).alias("_mn1"))
+    res = pos.groupBy(*by, "n", "_ssq").agg(
+        F.sum(F.col("_m") * F.col("_m")).alias("_mm"), F.sum(F.col("_m") * F.col("_x")).alias("_mx"),
+        (F.max("_x") - F.min("_x")).alias("_outer"),
+        (F.max(F.when(i == n - 1, F.col("_x"))) - F.max(F.when(i == 2, F.col("_x")))).alias("_inner"))
 
     nd = F.col("n").cast("double")
     u = 1 / F.sqrt(nd)
-    root_mm = F.sqrt(F.col("_mm"))
-    coeff = (_join(stats, mm, by)
-             .withColumn("_an", F.when(F.col("n") == 3, F.lit(math.sqrt(0.5))).otherwise(
-                 F.try_divide(F.col("_mn"), root_mm) + _poly(_SW_C1, u)))
-             .withColumn("_an1", F.try_divide(F.col("_mn1"), root_mm) + _poly(_SW_C2, u)))
+    big = n > 5
+    res = (res.withColumn("_mn", _normal_position(n, n))
+           .withColumn("_mn1", F.when(big, _normal_position(n - 1, n)).otherwise(0.0))
+           .withColumn("_an", F.when(n == 3, F.lit(math.sqrt(0.5))).otherwise(
+               F.try_divide(F.col("_mn"), F.sqrt("_mm")) + _poly(_SW_C1, u)))
+           .withColumn("_an1", F.when(big, F.try_divide(F.col("_mn1"), F.sqrt("_mm"))
+                                      + _poly(_SW_C2, u)).otherwise(0.0)))
     an, an1, mn, mn1 = F.col("_an"), F.col("_an1"), F.col("_mn"), F.col("_mn1")
-    coeff = coeff.withColumn("_phi", F.when(
-        F.col("n") > 5, F.try_divide(F.col("_mm") - 2 * mn * mn - 2 * mn1 * mn1,
-                                     1 - 2 * an * an - 2 * an1 * an1))
-        .otherwise(F.try_divide(F.col("_mm") - 2 * mn * mn, 1 - 2 * an * an)))
-    coeff = coeff.select(*by, "n", "_ssq", "_an", "_an1", "_phi")
-
-    big = (n > 5)
-    weight = (F.when(n == 3, F.when(i == 1, -an).when(i == 3, an).otherwise(F.lit(0.0)))
-              .when(i == n, an).when(i == 1, -an)
-              .when(big & (i == n - 1), an1).when(big & (i == 2), -an1)
-              .otherwise(F.try_divide(F.col("_m"), F.sqrt(F.col("_phi")))))
-    num = (_join(pos, coeff.drop("n"), by)
-           .groupBy(*by).agg(F.sum(weight * F.col(value)).alias("_num")))
-    res = _join(coeff, num, by)
+    outer, inner = F.col("_outer"), F.coalesce("_inner", F.lit(0.0))
+    phi = F.try_divide(F.col("_mm") - 2 * mn * mn - 2 * mn1 * mn1, 1 - 2 * an * an - 2 * an1 * an1)
+    middle = F.when(n == 3, F.lit(0.0)).otherwise(F.try_divide(
+        F.col("_mx") - mn * outer - mn1 * inner, F.sqrt(phi)))
+    res = res.withColumn("_num", an * outer + an1 * inner + middle)
     ok = (F.col("n") >= 3) & (F.col("_ssq") > 0)
     res = res.withColumn("w", F.when(ok, at_most_one(F.try_divide(
         F.col("_num") * F.col("_num"), F.col("_ssq")))))
@@ -322,7 +324,8 @@ def wilcoxon_signed_rank(df: DataFrame, diff: str, by: Sequence[str],
 
 # ------------------------------------------------------------ proportions
 
-def proportion_z(df: DataFrame, success: str, p0: float, by: Sequence[str]) -> DataFrame:
+def proportion_z(df: DataFrame, success: str, p0: float, by: Sequence[str],
+                 alternative: str = "two-sided") -> DataFrame:
     """z-test of a share against ``p0`` with the sample share in the variance."""
     by = list(by)
     m = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
@@ -330,8 +333,10 @@ def proportion_z(df: DataFrame, success: str, p0: float, by: Sequence[str]) -> D
     share = F.col("successes") / F.col("n")
     ok = (share > 0) & (share < 1)
     z = F.when(ok, F.try_divide(share - F.lit(p0), F.sqrt(share * (1 - share) / F.col("n"))))
+    tail = {"two-sided": lambda v: at_most_one(2 * norm_sf(F.abs(v))),
+            "greater": norm_sf, "less": lambda v: norm_sf(-v)}[alternative]
     return (m.withColumn("share", share.cast("double")).withColumn("z", z)
-            .withColumn("p_value", at_most_one(2 * norm_sf(F.abs(F.col("z"))))))
+            .withColumn("p_value", tail(F.col("z"))))
 
 
 def decide(p: Column, alpha: float = 0.05) -> Column:

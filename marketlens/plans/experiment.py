@@ -8,6 +8,8 @@ as missing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,21 +205,49 @@ def on_time_proportion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
                     H.decide(F.col("p_value")).alias("reject"))
 
 
+def t_test_p_values(trial: DataFrame) -> DataFrame:
+    """city, test and p_value of both Welch tests and the paired test, from one aggregate.
+
+    A test has a row for each city with rows it can use: any of the two arms
+    (``welch_two_sided``), a delivery time in one (``welch_greater``), or an
+    order with both times (``paired_t``).
+    """
+    x, d = clean_double("delivery_time"), clean_double("delivery_time") - clean_double("predicted_time")
+    in_arm = F.col("experiment_group").isin(CONTROL, TEST)
+    cols = [F.count_if(in_arm).alias("n_arms")]
+    for name, v in (("control", F.when(F.col("experiment_group") == CONTROL, x)),
+                    ("test", F.when(F.col("experiment_group") == TEST, x)), ("paired", d)):
+        cols += [F.count(v).alias(f"n_{name}"), F.avg(v).alias(f"mean_{name}"),
+                 H.spread(F.var_samp(v), v).alias(f"var_{name}")]
+    m = trial.groupBy("city").agg(*cols)
+    for name, c in H.welch_columns("control", "test").items():
+        m = m.withColumn(name, c)
+    n, var = F.col("n_paired"), F.col("var_paired")
+    paired_t = F.when((n >= 2) & (var > 0), F.try_divide(F.col("mean_paired"), F.sqrt(var / n)))
+    tests = [
+        ("welch_two_sided", F.col("n_arms"), H.p_for(F.col("t"), F.col("df"), "two-sided")),
+        ("welch_greater", F.col("n_control") + F.col("n_test"), H.p_for(F.col("t"), F.col("df"), "greater")),
+        ("paired_t", n, H.p_for(paired_t, n - 1, "two-sided")),
+    ]
+    for name, _, p in tests:
+        m = m.withColumn(name, p)
+    return m.select("city", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("test"), F.col(name).alias("p_value"), usable.alias("_usable"))
+        for name, usable, _ in tests]))).where(F.col("_usable") > 0).drop("_usable")
+
+
 def delivery_test_decisions(spark: SparkSession, data_dir: str,
                             alpha: float = ALPHA) -> DataFrame:
     """p-value and decision of every per-city test of the experiment."""
     parts = [
-        ("welch_two_sided", ab_delivery_report_by_city(spark, data_dir)),
-        ("welch_greater", delivery_welch_greater(spark, data_dir)),
-        ("mann_whitney_greater", delivery_mann_whitney(spark, data_dir)),
-        ("paired_t", delivery_paired_ttest(spark, data_dir)),
-        ("wilcoxon", delivery_wilcoxon_signed_rank(spark, data_dir)),
+        t_test_p_values(trial_rows(spark, data_dir)),
+        delivery_mann_whitney(spark, data_dir).select(
+            "city", F.lit("mann_whitney_greater").alias("test"), "p_value"),
+        delivery_wilcoxon_signed_rank(spark, data_dir).select(
+            "city", F.lit("wilcoxon").alias("test"), "p_value"),
     ]
-    out = None
-    for name, df in parts:
-        part = df.select("city", F.lit(name).alias("test"), "p_value")
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("reject", H.decide(F.col("p_value"), alpha))
+    return (reduce(DataFrame.unionByName, parts)
+            .withColumn("reject", H.decide(F.col("p_value"), alpha)))
 
 
 def ab_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

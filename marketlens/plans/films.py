@@ -32,17 +32,16 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_events")
 
 
-def death_ratio(events: DataFrame) -> DataFrame:
+def death_ratio(events: DataFrame, fill_missing: bool = False) -> DataFrame:
     """Word and death counts per film and deaths / (deaths + words).
 
-    A missing type gives a NULL count and a ratio of 0.0, as in the original
-    analysis where the absent count was NaN.
+    A type that a film lacks gives a NULL count and a ratio of 0.0.  With
+    ``fill_missing`` it counts as 0 instead, so a film of deaths alone has ratio 1.
     """
     per = (events.where(F.col("type").isin("word", "death")).groupBy("movie").agg(
         F.count_if(F.col("type") == "word").alias("_w"),
         F.count_if(F.col("type") == "death").alias("_d")))
-    words = F.when(F.col("_w") > 0, F.col("_w"))
-    deaths = F.when(F.col("_d") > 0, F.col("_d"))
+    words, deaths = (F.when((F.col(c) > 0) | F.lit(fill_missing), F.col(c)) for c in ("_w", "_d"))
     return per.select("movie", words.alias("words"), deaths.alias("deaths"),
                       guarded_ratio(deaths, words).alias("ratio"))
 
@@ -109,11 +108,12 @@ SELECT movie, label, count(*) AS count FROM ({FILM_WORD_LABELS_SQL}) GROUP BY mo
 """
 
 
-def word_gaps(events: DataFrame, chunk_minutes: float = CHUNK_MINUTES) -> DataFrame:
-    """Minutes since the film's previous word, from 0 for the film's first words.
+def word_gaps(events: DataFrame, chunk_minutes: float = CHUNK_MINUTES,
+              origin: float | None = 0.0) -> DataFrame:
+    """Minutes since the film's previous word, from ``origin`` for the film's first words.
 
     Words are ordered by time, then text.  Every word at the film's earliest
-    time (ties included) is measured from the film start.  The previous word
+    time (ties included) is measured from ``origin``; with None they have no gap.  The previous word
     is found with the skew-safe neighbour lookup, so one very long film does
     not end up in a single task.
     """
@@ -122,7 +122,7 @@ def word_gaps(events: DataFrame, chunk_minutes: float = CHUNK_MINUTES) -> DataFr
                               F.floor(F.col("minutes_in") / F.lit(chunk_minutes)))
     prev = previous_in_sequence(keyed, ["minutes_in", "word"], ["minutes_in"])
     first = words.groupBy("movie").agg(F.min("minutes_in").alias("_first"))
-    prev_time = (F.when(F.col("minutes_in") == F.col("_first"), F.lit(0.0))
+    prev_time = (F.when(F.col("minutes_in") == F.col("_first"), F.lit(origin).cast("double"))
                  .otherwise(F.col("prev_minutes_in")))
     return (prev.join(first, "movie")
             .select("movie", "word", "minutes_in", prev_time.alias("prev_time"))

@@ -7,6 +7,8 @@ exactly how ``bytes.split()`` cuts UTF-8 text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of every text in an Arrow column; NULL counts as empty."""
-    return [b or b"" for b in column.cast(pa.large_binary()).to_pylist()]
+def text_bytes(column: pa.Array, rows: int = 256) -> Iterator[bytes]:
+    """UTF-8 bytes of every text in an Arrow column, ``rows`` at a time; NULL counts as empty."""
+    for start in range(0, len(column), rows):
+        for text in column.slice(start, rows).cast(pa.large_binary()).to_pylist():
+            yield text or b""

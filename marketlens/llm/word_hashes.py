@@ -34,14 +34,14 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > len(cls.up):
-            size = max(n, 1 << 20) + 1
+            size = max(n, 1 << 18) + 1
             cls.up, cls.down = (np.multiply.accumulate(np.concatenate(
                 [np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
                 for base in (_BASE, pow(_BASE, -1, 2**64)))
         return cls.up[:n], cls.down[:n]
 
 
-def hash_words(column: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hash_words(column: pa.Array, slice_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word hashes, bounds) for consecutive rows of about ``slice_bytes``.
 
     ``bounds`` has one more entry than the slice has rows: row ``first + i`` has

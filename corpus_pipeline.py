@@ -12,22 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import mixing, near_copies, packing, quality_rules, secrets
-from marketlens.llm.texts import read, written
+from marketlens.llm.texts import read, send_few_texts, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rules or the rules learned from labels reject."""
+    send_few_texts(spark)
     rules = quality_rules.rules_from_labels(docs, read(spark, sf_dir, "labels"))
     return quality_rules.judge_quality(docs, rules).where("quality_verdict.kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    send_few_texts(spark)
     return near_copies.drop_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
+    send_few_texts(spark)
     masked = secrets.mask_secrets(secrets.find_secrets(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -39,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document, tokenised, in sequences of 4096 tokens."""
+    send_few_texts(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 

@@ -34,6 +34,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """From now on this session hands Python at most ``rows`` rows at once.
+
+    Spark and the Python worker both hold a whole batch, and Spark's buffers
+    double as they grow, so the usual 10,000 texts take hundreds of megabytes
+    a task.  A smaller setting of the user's own stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def text_bytes(column: pa.Array, rows: int = 256) -> Iterator[bytes]:
     """UTF-8 bytes of every text in an Arrow column, ``rows`` at a time; NULL counts as empty."""
     for start in range(0, len(column), rows):

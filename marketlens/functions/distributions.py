@@ -187,8 +187,8 @@ def mann_whitney_exact_sf_value(m: int, n: int, u: float) -> float:
     return sum(coef[start:]) / total
 
 
-def wilcoxon_exact_p_value(doubled_ranks: list[int], statistic: float) -> float:
-    """min(1, 2 P(W+ <= statistic)) over the 2^n equally likely sign choices.
+def wilcoxon_exact_cdf_value(doubled_ranks: list[int], statistic: float) -> float:
+    """P(W+ <= statistic) over the 2^n equally likely sign choices.
 
     Ranks come doubled (so mid-ranks are whole numbers); a subset-sum count
     gives the exact null distribution of W+ for these ranks.
@@ -200,8 +200,12 @@ def wilcoxon_exact_p_value(doubled_ranks: list[int], statistic: float) -> float:
         for s in range(total, r - 1, -1):
             ways[s] += ways[s - r]
     limit = int(math.floor(2 * statistic + 1e-9))
-    below = sum(ways[:limit + 1])
-    return min(1.0, 2.0 * below / float(2 ** len(doubled_ranks)))
+    return sum(ways[:limit + 1]) / 2 ** len(doubled_ranks)
+
+
+def wilcoxon_exact_p_value(doubled_ranks: list[int], statistic: float) -> float:
+    """Two-sided p-value, min(1, 2 P(W+ <= statistic)), of the smaller rank sum."""
+    return min(1.0, 2 * wilcoxon_exact_cdf_value(doubled_ranks, statistic))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -220,7 +224,7 @@ def _wilcoxon_exact(ranks: pd.Series, stat: pd.Series) -> pd.Series:
         if r is None or pd.isna(s) or len(r) == 0:
             out.append(np.nan)
         else:
-            out.append(wilcoxon_exact_p_value([int(v) for v in r], float(s)))
+            out.append(wilcoxon_exact_cdf_value([int(v) for v in r], float(s)))
     return pd.Series(out, dtype=float)
 
 
@@ -228,7 +232,7 @@ def mann_whitney_exact_sf(m: Column, n: Column, u: Column) -> Column:
     return _nan_to_null(_mw_exact(m.cast("long"), n.cast("long"), u.cast("double")))
 
 
-def wilcoxon_exact_p(doubled_ranks: Column, statistic: Column) -> Column:
+def wilcoxon_exact_cdf(doubled_ranks: Column, statistic: Column) -> Column:
     return _nan_to_null(_wilcoxon_exact(doubled_ranks, statistic.cast("double")))
 
 

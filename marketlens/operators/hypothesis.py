@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import (at_most_one, dagostino_k2, mann_whitney_exact_sf, norm_ppf,
-                                                norm_sf, t_sf, t_two_sided, wilcoxon_exact_p)
+                                                norm_sf, t_sf, t_two_sided, wilcoxon_exact_cdf)
 from marketlens.operators.ranks import mid_rank, value_counts_with_offsets
 from marketlens.operators.relational import join_by_groups
 
@@ -243,8 +243,12 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str],
 # ------------------------------------------------------------ rank tests
 
 def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequence[str],
-                 exact_max_arm: int = 8, exact_max_n: int = 1000) -> DataFrame:
-    """Mann-Whitney U of arm ``a`` against ``b``, one-sided: ``a`` tends larger.
+                 exact_max_arm: int = 8, exact_max_n: int = 1000,
+                 alternative: str = "greater") -> DataFrame:
+    """Mann-Whitney U of arm ``a`` against ``b``; by default whether ``a`` tends larger.
+
+    ``alternative`` is "greater", "less" or "two-sided"; ``z`` is large when the
+    data speak for it.
 
     Pooled mid-ranks come from distributed value counts; U, the tie term and
     the sizes are sums over distinct values.  Small tie-free groups get the
@@ -263,7 +267,9 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
     big_n = na + nb
     u = F.col("_ra") - na * (na + 1) / 2
     sigma2 = na * nb / 12.0 * (big_n + 1 - F.try_divide(F.col("_ties"), big_n * (big_n - 1)))
-    z = F.try_divide(u - na * nb / 2 - 0.5, F.sqrt(sigma2))
+    towards = {"greater": u, "less": na * nb - u, "two-sided": F.greatest(u, na * nb - u)}[alternative]
+    sides = 2 if alternative == "two-sided" else 1
+    z = F.try_divide(towards - na * nb / 2 - 0.5, F.sqrt(sigma2))
     exact = ((F.col("_maxt") == 1) & (F.least("n_a", "n_b") <= exact_max_arm)
              & (big_n <= exact_max_n))
     valid = (F.col("n_a") > 0) & (F.col("n_b") > 0)
@@ -273,16 +279,19 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
         F.when(valid & (sigma2 > 0), z).alias("z"),
         # Python UDFs run on every row whatever the CASE, so the exact
         # distribution only receives inputs where the exact method applies.
-        F.when(valid & exact, mann_whitney_exact_sf(F.when(valid & exact, F.col("n_a")),
-                                                    F.col("n_b"), u))
-        .when(valid & (sigma2 > 0), norm_sf(z)).alias("p_value"),
+        at_most_one(sides * F.when(valid & exact, mann_whitney_exact_sf(
+            F.when(valid & exact, F.col("n_a")), F.col("n_b"), towards))
+            .when(valid & (sigma2 > 0), norm_sf(z))).alias("p_value"),
         F.when(valid & (exact | (sigma2 > 0)),
                F.when(exact, F.lit("exact")).otherwise(F.lit("asymptotic"))).alias("method"))
 
 
 def wilcoxon_signed_rank(df: DataFrame, diff: str, by: Sequence[str],
-                         exact_max_n: int = 50) -> DataFrame:
-    """Wilcoxon signed-rank test of paired differences against zero (two-sided).
+                         exact_max_n: int = 50, alternative: str = "two-sided") -> DataFrame:
+    """Wilcoxon signed-rank test of paired differences against zero.
+
+    ``alternative`` is "two-sided", "greater" (differences tend above zero) or
+    "less"; ``statistic`` is the rank sum that is small when the data speak for it.
 
     Zero differences are dropped and absolute differences get mid-ranks from
     distributed value counts.  Up to ``exact_max_n`` pairs the p-value counts
@@ -310,12 +319,14 @@ def wilcoxon_signed_rank(df: DataFrame, diff: str, by: Sequence[str],
     res = join_by_groups(groups, join_by_groups(per, gathered, by, "left"), by, "left")
     res = res.withColumn("n", F.coalesce("n", F.lit(0)))
     nn = F.col("n").cast("double")
-    stat = F.least("w_plus", "w_minus")
+    stat = {"two-sided": F.least("w_plus", "w_minus"), "greater": F.col("w_minus"),
+            "less": F.col("w_plus")}[alternative]
+    sides = 2 if alternative == "two-sided" else 1
     var = nn * (nn + 1) * (2 * nn + 1) / 24.0 - F.col("_ties") / 48.0
     z = F.try_divide(stat - nn * (nn + 1) / 4.0, F.sqrt(var))
     exact = F.col("n").between(1, exact_max_n)
-    p = (F.when(exact, wilcoxon_exact_p(F.when(exact, F.col("_ranks")), stat))
-         .otherwise(at_most_one(2 * norm_sf(-z))))
+    p = at_most_one(sides * F.when(exact, wilcoxon_exact_cdf(F.when(exact, F.col("_ranks")), stat))
+                    .otherwise(norm_sf(-z)))
     return res.select(*by, F.col("n").cast("bigint").alias("n"), "w_plus", "w_minus",
                       stat.alias("statistic"), p.alias("p_value"),
                       F.when(exact, F.lit("exact")).when(F.col("n") > 0, F.lit("asymptotic"))

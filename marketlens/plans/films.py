@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import guarded_ratio
 from marketlens.operators.density import kernel_density, kernel_density_approx
+from marketlens.operators.relational import join_by_groups
 from marketlens.operators.sequences import previous_in_sequence, with_sequence_key
 from marketlens.sources.tables import read_table
 
@@ -144,6 +145,41 @@ FROM w
 """
 
 
+def summary(events: DataFrame) -> DataFrame:
+    """Words, deaths, share of deaths, and mean and longest time between words per film.
+
+    The time before a film's first word is no gap; a film with fewer than two
+    words has none.  Films without a word or death event have no row.
+    """
+    counts = (events.where(F.col("type").isin("word", "death")).groupBy("movie")
+              .agg(F.count_if(F.col("type") == "word").alias("words"),
+                   F.count_if(F.col("type") == "death").alias("deaths")))
+    n, time = F.count(F.lit(1)), F.col("minutes_in")
+    gaps = word_gaps(events, origin=None).groupBy("movie").agg(
+        F.when(n > 1, (F.max(time) - F.min(time)) / (n - 1)).alias("mean_gap"),
+        # Words at the film's first moment have no gap of their own, but 0 minutes between them.
+        F.when(n > 1, F.coalesce(F.max("gap"), F.lit(0.0))).alias("longest_gap"))
+    return join_by_groups(counts, gaps, ["movie"], "left").select(
+        "movie", "words", "deaths", (F.col("deaths") / (F.col("words") + F.col("deaths"))).alias("death_share"),
+        "mean_gap", "longest_gap")
+
+
+def film_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary(_events(spark, data_dir))
+
+
+FILM_SUMMARY_SQL = """
+WITH w AS (SELECT movie, minutes_in - lag(minutes_in) OVER (PARTITION BY movie ORDER BY minutes_in) AS gap
+           FROM film_events WHERE word IS NOT NULL),
+g AS (SELECT movie, avg(gap) AS mean_gap, max(gap) AS longest_gap FROM w GROUP BY movie),
+c AS (SELECT movie, count(*) FILTER (WHERE type = 'word') AS words,
+        count(*) FILTER (WHERE type = 'death') AS deaths
+      FROM film_events WHERE type IN ('word', 'death') GROUP BY movie)
+SELECT c.movie, words, deaths, deaths / (words + deaths) AS death_share, mean_gap, longest_gap
+FROM c LEFT JOIN g ON c.movie IS NOT DISTINCT FROM g.movie
+"""
+
+
 def film_negative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit: gaps below zero (expected empty)."""
     return film_word_gaps(spark, data_dir).where(F.col("gap") < 0)

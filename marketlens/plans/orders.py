@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.ranks import value_counts_with_offsets
 from marketlens.operators.relational import (attach_one_row, best_by, keep_equal_to_global,
                                              latest_per_key)
 from marketlens.session import fresh_work_dir
@@ -216,6 +217,51 @@ SELECT c.category, c.category_amount, b.best_category, c.top_product FROM c, b
 """
 
 
+def category_ranking(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Categories ranked by sales, with their share and best-selling product name.
+
+    Unsold categories and products never win.  Orders are summed per product
+    before they meet the products, and ranks come from counts of amounts, so
+    neither a popular product nor many categories end up in one task.
+    """
+    amounts = orders.groupBy("product_id").agg(F.sum("order_amount").alias("_sum"))
+    per_name = (products.select("product_id", "name", "category").join(amounts, "product_id", "left")
+                .groupBy("category", "name").agg(F.sum("_sum").cast("bigint").alias("_sold")))
+    sold = F.col("_sold")
+    per_cat = per_name.groupBy("category").agg(
+        F.sum(sold).cast("bigint").alias("amount"),
+        F.min_by("name", F.when(sold.isNotNull(), F.struct(-sold, F.col("name").isNull(), F.col("name"))))
+        .alias("top_product"),
+        F.max(sold).alias("top_product_amount"))
+    places = value_counts_with_offsets(per_cat.select((-F.col("amount")).alias("_less")), [], "_less").select(
+        (-F.col("_less")).alias("_amount"), F.col("before").alias("_above"))
+    totals = per_cat.agg(F.count("amount").alias("_with_orders"), F.sum("amount").alias("_total"))
+    return (attach_one_row(per_cat.join(places, F.col("amount") == F.col("_amount"), "left"), totals)
+            .select("category", "amount",
+                    (1 + F.coalesce("_above", "_with_orders")).cast("int").alias("rank"),
+                    F.try_divide(F.col("amount").cast("double"), F.col("_total").cast("double")).alias("share"),
+                    "top_product", "top_product_amount"))
+
+
+def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current_orders(read_table(spark, data_dir, "market_orders"))
+    return category_ranking(read_table(spark, data_dir, "products"), cur)
+
+
+CATEGORY_REVENUE_RANKING_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+n AS (SELECT p.category, p.name, sum(o.order_amount) AS amount FROM products p
+      LEFT JOIN cur o ON o.product_id = p.product_id GROUP BY p.category, p.name),
+c AS (SELECT category, CAST(sum(amount) AS BIGINT) AS amount FROM n GROUP BY category),
+t AS (SELECT DISTINCT ON (category) category, name, CAST(amount AS BIGINT) AS amount FROM n
+      WHERE amount IS NOT NULL ORDER BY category, amount DESC, name NULLS LAST)
+SELECT c.category, c.amount, CAST(rank() OVER (ORDER BY c.amount DESC NULLS LAST) AS INTEGER) AS rank,
+  c.amount / nullif(sum(c.amount) OVER (), 0) AS share,
+  t.name AS top_product, t.amount AS top_product_amount
+FROM c LEFT JOIN t ON c.category IS NOT DISTINCT FROM t.category
+"""
+
+
 def wait_by_status(orders: DataFrame) -> DataFrame:
     """Orders and waits (whole seconds) per status as stored."""
     wait = F.timestamp_diff("SECOND", F.col("order_date"), F.col("shipment_date"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import full_name
+from marketlens.operators.ranks import exact_quantiles
+from marketlens.operators.relational import join_by_groups
 from marketlens.sources.tables import read_table
 
 COLUMNS = ["id", "first_name", "last_name", "salary", "industry"]
@@ -48,6 +50,37 @@ def earner_one(staff: DataFrame, extreme: str = "max") -> DataFrame:
             .select(*[s[c] for c in COLUMNS], chosen.earner_name))
 
 
+def pay_summary(staff: DataFrame) -> DataFrame:
+    """Headcount, salary range, median, mean and both extreme earners per industry.
+
+    Missing salaries count as employees and nowhere else, so they never win.
+    Ties go to the smallest id.  An industry without salaries has NULLs.
+    """
+    name, salary = full_name("first_name", "last_name"), F.col("salary").cast("long")
+    earner = lambda measure: F.min_by(name, F.when(salary.isNotNull(), F.struct(measure, F.col("id"), name)))
+    summary = staff.groupBy("industry").agg(
+        F.count(F.lit(1)).alias("employees"), F.count("salary").alias("paid"),
+        F.min("salary").alias("lowest"), F.avg("salary").alias("mean"), F.max("salary").alias("highest"),
+        earner(-salary).alias("top_earner"), earner(salary).alias("bottom_earner"))
+    median = exact_quantiles(staff, ["industry"], "salary", [0.5], ["median"])
+    return join_by_groups(summary, median, ["industry"], "left").select(
+        "industry", "employees", "paid", "lowest", "median", "mean", "highest", "top_earner", "bottom_earner")
+
+
+def industry_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_summary(read_table(spark, data_dir, "staff_pay"))
+
+
+INDUSTRY_PAY_SUMMARY_SQL = """
+WITH s AS (SELECT *, concat_ws('', first_name, ' ', last_name) AS name FROM staff_pay)
+SELECT industry, count(*) AS employees, count(salary) AS paid, min(salary) AS lowest,
+  median(salary) AS median, avg(salary) AS mean, max(salary) AS highest,
+  arg_min(name, (-salary, id, name)) FILTER (WHERE salary IS NOT NULL) AS top_earner,
+  arg_min(name, (salary, id, name)) FILTER (WHERE salary IS NOT NULL) AS bottom_earner
+FROM s GROUP BY industry
+"""
+
+
 def industry_top_earner_all_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return earners_all_ties(read_table(spark, data_dir, "staff_pay"), "max")
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from marketlens.plans import experiment, sellers, shoppers, shops, staff
+from marketlens.plans import experiment, films, orders, sellers, shoppers, shops, staff
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -12,7 +12,8 @@ CASES = [
     (sellers, "seller_category_pairs"), (sellers, "seller_category_pairs_distinct"),
     (sellers, "poor_seller_tenure_poor_spread"), (experiment, "delivery_time_by_city_describe"),
     (staff, "industry_top_earner_all_ties"), (staff, "industry_bottom_earner_all_ties"),
-    (staff, "industry_top_earner_one"), (staff, "industry_bottom_earner_one"),
+    (staff, "industry_pay_summary"), (orders, "category_revenue_ranking"), (films, "film_summary"),
+    (staff, "industry_top_earner_one"),(staff, "industry_bottom_earner_one"),
     (shops, "shop_day_totals"), (shops, "city_category_sales"), (shops, "city_category_share"),
     (shops, "top_goods_per_shop_day"), (shops, "previous_date_sales"),
     (shops, "product_dimension_check"),

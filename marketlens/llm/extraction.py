@@ -164,23 +164,25 @@ def text_of(html: pa.Array, path: pa.Array) -> pa.Array:
 
 
 def extract_main_text(pages: DataFrame, *, url: str = "url", html: str = "html",
-                      into: str = "text") -> DataFrame:
+                      into: str = "text", parts: int = 16) -> DataFrame:
     """Replace column ``html`` by the page's main text in ``into``.
 
     Votes are summed per host and path before anything is compared, and one
-    path per host goes back to the pages.  A page whose host has no winner on
+    path per host goes back to the pages, in ``parts`` copies, so that the pages
+    of a large host are spread over as many tasks.  A page whose host has no winner on
     it (or no host at all) uses its own best container; a NULL or empty page,
     or one without text, gives an empty text.  Repeated rows stay repeated.  An
     input column already named ``into`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")),
                                     r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    pages = pages.withColumn("_host", host)
+    pages = pages.withColumn("_host", host).withColumn("_part", F.pmod(F.xxhash64(url, html), F.lit(parts)))
     winners = (pages.select("_host", vote(F.col(html)).alias("_v")).where("_v.path <> '' AND _host <> ''")
                .groupBy("_host", "_v.path").agg(F.count(F.lit(1)).alias("_n"), F.sum("_v.chars").alias("_chars"))
-               .groupBy("_host").agg(F.max_by("path", F.struct("_n", "_chars", "path")).alias("_path")))
-    return (pages.join(winners, "_host", "left").withColumn("_text", text_of(F.col(html), F.col("_path")))
-            .drop(html, into, "_host", "_path").withColumnRenamed("_text", into))
+               .groupBy("_host").agg(F.max_by("path", F.struct("_n", "_chars", "path")).alias("_path"))
+               .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+    return (pages.join(winners, ["_host", "_part"], "left").withColumn("_text", text_of(F.col(html), F.col("_path")))
+            .drop(html, into, "_host", "_part", "_path").withColumnRenamed("_text", into))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

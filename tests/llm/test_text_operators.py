@@ -200,21 +200,34 @@ def test_very_common_passage(spark):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == brute_repeats(rows)
 
 
-@pytest.mark.parametrize("common_words", [0, 1000])
-def test_language_model_matches_brute_force(docs, rows, empty, common_words):
-    got = language_model.score_documents(docs, common_words=common_words).collect()
+def brute_scores(rows):
     texts = [words(r[1]) for r in rows]
     count = Counter(w for t in texts for w in t)
     pairs = Counter(p for t in texts for p in zip([None, *t], t))
     count[None], total = sum(bool(t) for t in texts), sum(count.values())
     score = lambda a, w: np.log10(pairs[a, w] / count[a] if pairs[a, w] > 1 else 0.4 * count[w] / total)
-    want = sorted((str(r[0]), len(t), round(float(sum(score(*p) for p in zip([None, *t], t))), 4)) for r, t in zip(rows, texts))
+    return sorted((str(r[0]), len(t), round(float(sum(score(*p) for p in zip([None, *t], t))), 4)) for r, t in zip(rows, texts))
+
+
+@pytest.mark.parametrize("common_words", [0, 20, 1000])
+def test_language_model_matches_brute_force(docs, rows, empty, common_words):
+    got = language_model.score_documents(docs, common_words=common_words).collect()
+    want = brute_scores(rows)
     have = sorted((str(r.doc_id), r.n_words, round(r.log_score, 4)) for r in got)
     assert [w[:2] for w in want] == [h[:2] for h in have]
     assert [w[2] for w in want] == pytest.approx([h[2] for h in have], abs=1e-3)
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_language_model_counts_every_rare_word(spark):
+    numbers = np.random.default_rng(8).permutation(np.arange(120_000) % 80_000)
+    rows = [(i, " ".join(f"w{n}" for n in part)) for i, part in enumerate(np.split(numbers, 120))]
+    rows += [(200 + i, text) for i, (_, text) in enumerate(rows[:9])] + [(300, "w1 " * 50)]
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = brute_scores(rows)
+    assert [w[2] for w in want] == pytest.approx([r.log_score for r in sorted(got, key=lambda r: str(r.doc_id))], abs=1e-3)
+
+
 def test_page_text_by_host_vote(spark):
     page = """<html><body><header>Top</header><div class="nav-menu"><a href=/>Home</a></div><div class="post post-{0}">
       <h1>Title {0}</h1><p>Fish &amp;   chips<br>twice {0}. {1}<ul><li>a<li>b</ul><div class="ad">Buy</div></div>

@@ -1,9 +1,10 @@
 """Main text of web pages by consensus of the pages of a host.
 
-Every page scores its containers and votes for the one that holds its running
-text, named by a generalised path of tags and classes.  Pages of one host
-share a template, so the path with most votes is where their articles are;
-each page is then read again along the winning path of its host.
+Every page scores its containers to find the one that holds its running text,
+and votes for the article around it, named by a generalised path of tags and
+classes.  Pages of one host share a template, so the path with most votes is
+where their articles are; each page is then read again along the winning path
+of its host, with titles and intros that stand outside the running text.
 """
 
 from __future__ import annotations
@@ -142,9 +143,19 @@ def main_container(blocks: list[tuple[str, str, int]], share: float = 0.8) -> tu
     return best, inside.get(best, 0)
 
 
+def content_root(path: str) -> str:
+    """The outermost article or main element on a path, else the body; empty for the whole page."""
+    steps = path.split(">")
+    tags = [step.partition(".")[0] for step in steps]
+    for roots in (("article", "main"), ("body",)):
+        if found := [at for at, tag in enumerate(tags) if tag in roots]:
+            return ">".join(steps[:found[0] + 1])
+    return ""
+
+
 def text_along(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """All blocks inside containers of that path, or of the page's own best one if it has none."""
-    for way in (path, main_container(blocks)[0]):
+    """All blocks inside containers of that path, or of the page's own content root if it has none."""
+    for way in (path, content_root(main_container(blocks)[0])):
         if way and (some := [t for p, t, _ in blocks if p == way or p.startswith(way + ">")]):
             return " ".join(some)
     return " ".join(t for _, t, _ in blocks)
@@ -153,7 +164,7 @@ def text_along(blocks: list[tuple[str, str, int]], path: str | None) -> str:
 @F.arrow_udf(T.StructType([T.StructField("path", T.StringType()), T.StructField("chars", T.LongType())]))
 def vote(html: pa.Array) -> pa.Array:
     votes = [main_container(page_blocks(h)) for h in html.to_pylist()]
-    return pa.StructArray.from_arrays([pa.array([p for p, _ in votes], pa.string()),
+    return pa.StructArray.from_arrays([pa.array([content_root(p) for p, _ in votes], pa.string()),
                                        pa.array([n for _, n in votes], pa.int64())], ["path", "chars"])
 
 
@@ -170,7 +181,7 @@ def extract_main_text(pages: DataFrame, *, url: str = "url", html: str = "html",
     Votes are summed per host and path before anything is compared, and one
     path per host goes back to the pages, in ``parts`` copies, so that the pages
     of a large host are spread over as many tasks.  A page whose host has no winner on
-    it (or no host at all) uses its own best container; a NULL or empty page,
+    it (or no host at all) uses its own content root; a NULL or empty page,
     or one without text, gives an empty text.  Repeated rows stay repeated.  An
     input column already named ``into`` is replaced.
     """

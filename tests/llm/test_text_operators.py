@@ -240,6 +240,21 @@ def test_page_text_by_host_vote(spark):
     assert got[4] == got[5] == "" and got[6] == "only this"
 
 
+def page_texts(spark, *bodies):
+    rows = [(i, f"https://shop.example.com/{i}", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    got = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("root", ["article", "main", "div"])
+def test_page_text_keeps_title_and_intro_outside_the_body_div(spark, root):
+    page = (f"<nav>Home</nav><{root}><div><h1>Title</h1></div><p>Intro.</p><div class=body><p>{'word ' * 60}</p></div>"
+            f"<p>End.</p></{root}><footer>(c)</footer>")
+    assert page_texts(spark, page, page) == ["Title Intro. " + "word " * 60 + "End."] * 2
+    header = page.replace("<div><h1>Title</h1></div>", "<header><h1>Title</h1></header>")
+    assert root == "div" or page_texts(spark, header)[0].startswith("Title Intro.")
+
+
 def test_rules_from_labels_keep_good_documents(spark):
     folder = os.path.join(data_root(), "sf0.01")
     got = quality_rules.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")

@@ -29,12 +29,17 @@ summary table tbody td tfoot th thead tr ul aside""".split())
 CONTAINERS = frozenset("html body main article section div td center header".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
-# Words in a class, id or role that mark page furniture.
+# Elements that group others; only their ids can mark furniture, as those of headings and text name a topic.
+GROUPS = CONTAINERS | frozenset("ul ol dl table fieldset".split())
+# Classes, ids and roles that mark page furniture: such a word, alone or with others that only say where or what shape.
 FURNITURE = re.compile(
-    r"""(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|
-    side-bar|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|
-    commentlist|disqus|replies|reply|respond|related|recommend\w*|share|sharing|social|widget|
-    pagination|pager|toolbar|login|search|complementary|contentinfo|navigation)($|[\s_-])""",
+    r"""(?:(?:PLACE)[_-]+)*(?:WORD)(?:[_-]+(?:WORD|PLACE))*""".replace("WORD", """ads?|advert|adverts|advertisements?|
+    advertising|banners?|sponsor|sponsors|sponsored|promos?|promotions?|promoted|nav|navs|navbar|navigation|menus?|
+    menubar|breadcrumbs?|sidebars?|side-bar|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|
+    comments?|commentlist|disqus|replies|reply|respond|related|recommended|recommendations?|share|sharing|social|
+    widgets?|pagination|pager|toolbar|login|search|complementary|contentinfo""").replace("PLACE", r"""site|page|main|
+    primary|secondary|global|top|bottom|left|right|header|lists?|items?|links?|buttons?|icons?|bar|box|block|area|
+    section|form|posts?|articles?|container|wrapper|wrap|inner|slot|unit|\d+"""),
     re.VERBOSE | re.IGNORECASE)
 
 
@@ -48,14 +53,20 @@ RAW = {tag: re.compile(rf"</{tag}\b", re.IGNORECASE)
 
 
 class PageText:
-    """Blocks of text outside page furniture, each with the path of its containers."""
+    """Blocks of text outside page furniture, each with the path of its containers.
+
+    An element that only its labels mark as furniture is kept if it holds most of
+    the page's running text.
+    """
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, inside furniture
+        # Tag, path, whether its text is skipped, numbers of the elements around it that are labelled as furniture.
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+        self.labelled = 0
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[str, str, int]] = []  # path, text, characters in links
+        self.blocks: list[tuple[str, str, int, tuple[int, ...]]] = []  # path, text, characters in links, labelled
 
     def read(self, html: str) -> list[tuple[str, str, int]]:
         at = 0
@@ -73,20 +84,27 @@ class PageText:
                         at = end.start() if end else len(html)
         self.add_text(html[at:])
         self.end_block()
-        return self.blocks
+        held, total = [0] * self.labelled, 0
+        for _, text, linked, around in self.blocks:
+            score = running_text(text, linked)
+            total += score
+            for number in around:
+                held[number] += score
+        return [(path, text, linked) for path, text, linked, around in self.blocks
+                if all(2 * held[number] > total for number in around)]
 
     def end_block(self) -> None:
         if self.parts:
             text = " ".join(unescape("".join(self.parts)).split())
             if text:
-                self.blocks.append((self.open[-1][1], text, self.linked))
+                self.blocks.append((self.open[-1][1], text, self.linked, self.open[-1][3]))
             self.parts, self.linked = [], 0
 
     def pop_to(self, tag: str, stop: frozenset[str]) -> None:
         """Close the nearest open ``tag`` unless an element of ``stop`` is in between."""
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[at:])
+                self.links -= sum(x[0] == "a" for x in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at][0] in stop:
@@ -101,16 +119,19 @@ class PageText:
             self.pop_to(CLOSES_ITSELF[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         if tag in EMPTY:
             return
-        _, path, skipped = self.open[-1]
+        _, path, skipped, around = self.open[-1]
         named = {k.lower(): a or b or c for k, a, b, c in LABELS.findall(attributes)} if attributes else {}
-        label = " ".join(named.values())
         if tag in CONTAINERS:
             classes = sorted(set(re.sub(r"\d+", "", named.get("class", "")).lower().split()))
             path = f"{path}>{'.'.join([tag, *classes])}"
         whole_page = tag in ("html", "body", "main", "article")
-        page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
-        self.open.append((tag, path, skipped or tag in SKIPPED or page_header or (
-            not whole_page and bool(label) and bool(FURNITURE.search(label)))))
+        page_header = tag == "header" and not any(x[0] in ("article", "main") for x in self.open)
+        labels = " ".join(v for k, v in named.items() if k != "id" or tag in GROUPS).split()
+        furniture = not whole_page and any(map(FURNITURE.fullmatch, labels))
+        if furniture and tag in BLOCKS:
+            around = (*around, self.labelled)
+            self.labelled += 1
+        self.open.append((tag, path, skipped or tag in SKIPPED or page_header or (furniture and tag not in BLOCKS), around))
         self.links += tag == "a"
 
     def end_tag(self, tag: str) -> None:
@@ -125,6 +146,11 @@ class PageText:
                 self.linked += len(data)
 
 
+def running_text(text: str, linked: int) -> int:
+    """Characters of a block that count as running text."""
+    return max(0, len(text) - 2 * linked)
+
+
 def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return PageText().read(html or "")
 
@@ -133,7 +159,7 @@ def main_container(blocks: list[tuple[str, str, int]], share: float = 0.8) -> tu
     """The deepest container path with ``share`` of the page's running text, and its characters."""
     inside: dict[str, int] = {}
     for path, text, linked in blocks:
-        score = max(0, len(text) - 2 * linked)
+        score = running_text(text, linked)
         while path:
             inside[path] = inside.get(path, 0) + score
             path = path.rpartition(">")[0]

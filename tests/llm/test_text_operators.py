@@ -255,6 +255,17 @@ def test_page_text_keeps_title_and_intro_outside_the_body_div(spark, root):
     assert root == "div" or page_texts(spark, header)[0].startswith("Title Intro.")
 
 
+def test_page_text_keeps_what_only_resembles_furniture(spark):
+    text = "word " * 40
+    parts = ("<h1 id=search>Search</h1><h2 id='search-methods'>Methods</h2><section id='related-work'><p>Others.</p></section>"
+             f"<p>{text}</p>")
+    dropped = "<div class='site-footer'>(c)</div><div class='nav-menu'>Home</div><ul id=menu><li>Shop</ul><div id=comments>Nice!</div>"
+    want = "Search Methods Others. " + text.strip()
+    got = page_texts(spark, f"<div class='content has-sidebar'>{parts}</div>{dropped}",
+                     f"<div class='widget'>{parts}{dropped}</div>", f"<article>{parts}{dropped}</article>")
+    assert got == [want] * 3
+
+
 def test_rules_from_labels_keep_good_documents(spark):
     folder = os.path.join(data_root(), "sf0.01")
     got = quality_rules.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")

@@ -30,7 +30,7 @@ def hash_uniform(*cols: Column) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
 
 
-def random_blocks(rows: DataFrame, value: str, row_id: str, blocks: int, seed: int,
+def random_blocks(rows: DataFrame, value: str, row_id: str, blocks: int | Column, seed: int,
                   by: tuple[str, ...] = ()) -> DataFrame:
     """Rows dealt into ``blocks`` random blocks (per ``by``), with count ``_n`` and sum ``_s``."""
     block = F.pmod(F.xxhash64(F.col(row_id), F.lit(f"block {seed}")), F.lit(blocks))
@@ -85,13 +85,16 @@ def bootstrap_relative_change(rows: DataFrame, value: str, arm: str, control: st
 
 def permutation_mean_diff(rows: DataFrame, value: str, arm: str, control: str, test: str,
                           row_id: str, permutations: int = 1000, seed: int = 29,
-                          blocks: int = 4096) -> DataFrame:
+                          blocks: int = 4096, blocks_an_arm: int = 100) -> DataFrame:
     """Randomisation test of mean(control) - mean(test), two-sided.
 
     Each permutation relabels every block at random with the observed control
     share (a Bernoulli reassignment, the design of a randomised experiment),
     computes the difference of means, and the p-value is
-    (1 + #{|permuted| >= |observed|}) / (1 + permutations).
+    (1 + #{|permuted| >= |observed|}) / (1 + permutations).  There are at least
+    ``blocks`` blocks, and so many more that the smaller arm can expect
+    ``blocks_an_arm``.  A permutation that leaves an arm empty has no difference
+    and is not counted.
     """
     x = F.col(value)
     is_c = F.col(arm) == control
@@ -105,12 +108,15 @@ def permutation_mean_diff(rows: DataFrame, value: str, arm: str, control: str, t
     def mean(of: Column) -> Column:
         return F.try_divide(F.sum(F.when(of, F.col("_s"))), F.sum(F.when(of, F.col("_n"))))
 
-    pool = random_blocks(rows.where(is_c | (F.col(arm) == test)), value, row_id, blocks, seed)
+    enough = F.ceil(F.try_divide(blocks_an_arm * (F.col("n_control") + F.col("n_test")), F.least("n_control", "n_test")))
+    pool = random_blocks(attach_one_row(rows.where(is_c | (F.col(arm) == test)),
+                                        obs.select(F.greatest(F.lit(blocks), enough).alias("_blocks"))),
+                         value, row_id, F.col("_blocks"), seed)
     perms = (_replicates(pool, permutations).transform(lambda d: attach_one_row(d, share))
              .groupBy("_rep").agg((mean(fake_c) - mean(~fake_c)).alias("_d")))
     counted = attach_one_row(perms, obs.select("diff")).agg(
         F.count_if(F.abs("_d") >= F.abs("diff") - 1e-12).alias("_hits"),
-        F.count(F.lit(1)).alias("permutations"))
+        F.count("_d").alias("permutations"))
     return attach_one_row(obs, counted).select(
         "n_control", "n_test", F.col("diff").alias("mean_diff"), "permutations",
         ((F.col("_hits") + 1) / (F.col("permutations") + 1)).alias("p_value"))

@@ -34,3 +34,9 @@ def test_permutations_of_blocks_tell_a_shift_from_none(spark):
                                            permutations=200, blocks=512).first().p_value
                      for shift in (0.0, 5.0))
     assert same > 0.05 and shifted < 0.01
+
+
+def test_permutations_with_a_very_small_arm(spark):
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 2, 'control', 'test') AS arm", "IF(id % 2 = 0, 1.0D, -1.0D) AS x")
+    got = permutation_mean_diff(rows, "x", "arm", "control", "test", "id", permutations=60).first()
+    assert got.mean_diff == 0 and got.p_value == 1 and 0 < got.permutations <= 60

@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,7 @@ class BytePairs:
             self.token_bytes[i] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text with a space before it."""
         return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
 
@@ -64,20 +67,18 @@ class Pieces:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.token_bytes = [bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
                             for i, piece in enumerate(map(self.model.id_to_piece, range(len(self.model))))]
+        self.ends_at_spaces = not any(b" " in token.lstrip(b" ") for token in self.token_bytes)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
 
-byte_pairs, pieces = cache(BytePairs), cache(Pieces)
-
-
 def cut_groups(a_sizes: list[int], b_sizes: list[int]) -> tuple[list[int], list[int]]:
-    """Where the groups begin in both lists, and where the last one ends."""
+    """Where the groups end in both lists."""
     a_ends = dict(zip(accumulate(a_sizes), count(1)))
     b_ends = dict(zip(accumulate(b_sizes), count(1)))
     common = sorted(a_ends.keys() & b_ends.keys())
-    return [0, *map(a_ends.__getitem__, common)], [0, *map(b_ends.__getitem__, common)]
+    return [a_ends[end] for end in common], [b_ends[end] for end in common]
 
 
 def group_links(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[int, int]]:
@@ -96,29 +97,61 @@ def group_links(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[in
 
 
 class Aligner:
-    def __init__(self, a_path: str, b_path: str) -> None:
-        self.a, self.b = byte_pairs(a_path), pieces(b_path)
-        self.a_sizes, self.b_sizes = ([len(t) for t in tokens.token_bytes] for tokens in (self.a, self.b))
-        self.a_names, self.b_names = ([str(i) for i in range(len(sizes))] for sizes in (self.a_sizes, self.b_sizes))
-
-    def align(self, text: str, a: list[int], b: list[int]) -> tuple[int, str, list[tuple[int, int]]] | None:
-        """Number of groups, groups as text, and links; None unless both lists spell the text."""
-        whole = b" " + text.encode("utf-8", "replace")
-        if (not text or b"".join(map(self.a.token_bytes.__getitem__, a)) != whole
-                or b"".join(map(self.b.token_bytes.__getitem__, b)) != whole):
+    """Aligns every word once, and texts from their words.
+
+    No token of either kind goes on past a single space between two words, so
+    texts are cut there.  The memory is bounded: of the words read before the
+    last ``most`` new ones, only those that came up again are still known.
+    """
+
+    WORDS = re.compile(r"(?<=\S) (?=\S)")
+
+    def __init__(self, a_path: str, b_path: str, most: int = 250_000) -> None:
+        self.a, self.b, self.most = BytePairs(a_path), Pieces(b_path), most
+        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
+        self.before = dict(self.known)
+
+    def align_word(self, word: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
+        """Numbers of tokens and groups, groups as text, and links; None unless both lists spell the word."""
+        a_bytes, b_bytes = [self.a.token_bytes[x] for x in a], [self.b.token_bytes[x] for x in b]
+        if not b" " + word.encode("utf-8", "replace") == b"".join(a_bytes) == b"".join(b_bytes):
             return None
-        a_sizes, b_sizes = list(map(self.a_sizes.__getitem__, a)), list(map(self.b_sizes.__getitem__, b))
-        a_cuts, b_cuts = cut_groups(a_sizes, b_sizes)
-        names_a, names_b = self.a_names, self.b_names
+        a_sizes, b_sizes = list(map(len, a_bytes)), list(map(len, b_bytes))
         groups, links = [], []
-        for (i, j), (k, l) in zip(pairwise(a_cuts), pairwise(b_cuts)):
+        i = k = 0
+        for j, l in zip(*cut_groups(a_sizes, b_sizes)):
             if j - i == 1 == l - k:
-                groups.append(f"{names_a[a[i]]}|{names_b[b[k]]}")
-                links.append((a[i], b[k]))
+                groups.append(f"{a[i]}|{b[k]}")
+                links.append(a[i] << 32 | b[k])
             else:
-                groups.append(f"{','.join([names_a[x] for x in a[i:j]])}|{','.join([names_b[x] for x in b[k:l]])}")
-                links += group_links(a[i:j], b[k:l], a_sizes[i:j], b_sizes[k:l])
-        return len(groups), ";".join(groups), links
+                groups.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:l]))}")
+                links += [x << 32 | y for x, y in group_links(a[i:j], b[k:l], a_sizes[i:j], b_sizes[k:l])]
+            i, k = j, l
+        return len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > self.most:
+            self.known, self.before = {}, self.known
+        words -= self.known.keys()
+        again = words & self.before.keys()
+        self.known.update({word: self.before[word] for word in again})
+        new = list(words - again)
+        self.known.update(zip(new, map(self.align_word, new, self.a.encode(new), self.b.encode(new))))
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """The same for each text, with links as numbers (A id in the upper half); zeros for one without tokens."""
+        cut = [(self.WORDS.split(text) if self.b.ends_at_spaces else [text]) if text else [] for text in texts]
+        self.learn(set().union(*cut))
+        for words in cut:
+            parts = list(map(self.known.__getitem__, words))
+            if not parts or None in parts:
+                yield 0, 0, 0, "", np.empty(0, np.int64)
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*parts)
+            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+
+
+aligners = cache(Aligner)
 
 
 def lists(of: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
@@ -128,20 +161,18 @@ def lists(of: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
 
 def _align(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str, keep_groups: bool,
            rows: int = 200) -> Iterator[pa.RecordBatch]:
-    aligner = Aligner(a_path, b_path)
+    aligner = aligners(a_path, b_path)
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             some = batch.slice(start, rows)
             texts = [t or "" for t in some.column("_t").to_pylist()]
             out, codes, times = [], [], []
-            for text, a, b in zip(texts, aligner.a.encode(texts), aligner.b.encode(texts)):
-                n, groups, links = aligner.align(text, a, b) or (0, "", [])
-                pairs = np.array(links, np.int64).reshape(-1, 2)
-                code, often = np.unique(pairs[:, 0] << 32 | pairs[:, 1], return_counts=True)
+            for n_a, n_b, n_groups, groups, links in aligner.align(texts):
+                code, often = np.unique(links, return_counts=True)
                 codes.append(code)
                 times.append(often)
-                out.append((len(a) if n else 0, len(b) if n else 0, n, len(links),
-                            hashlib.sha256(groups.encode()).hexdigest() if n else "", groups if keep_groups else None))
+                out.append((n_a, n_b, n_groups, len(links), hashlib.sha256(groups.encode()).hexdigest() if n_a else "",
+                            groups if keep_groups else None))
             of = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
             types = [pa.int64()] * 4 + [pa.string()] * 2
             yield pa.RecordBatch.from_arrays(

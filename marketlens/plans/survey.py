@@ -218,3 +218,43 @@ SELECT letter, count(*) AS count FROM (
   SELECT unnest(regexp_extract_all(lower(item_purchased), '\\p{L}')) AS letter
   FROM survey_responses WHERE item_purchased IS NOT NULL) GROUP BY letter
 """
+
+
+def buyer_groups(survey: DataFrame) -> DataFrame:
+    """Per gender and, separately, per age: customers, their purchases, weekly buyers and the dearest purchases.
+
+    Both attributes come from one pass (grouping sets).  A repeated response
+    counts once.  Earlier purchases are summed for genders only, because a
+    customer's age changes over time.  Missing amounts are never the dearest.
+    """
+    amount = clean_double("purchase_amount_usd")
+    by_age = F.grouping("gender") == 1
+    return (survey.dropDuplicates(["customer_id"])
+            .withColumn("_dearest", F.coalesce(amount == survey.agg(F.max(amount)).scalar(), F.lit(False)))
+            .groupingSets([["gender"], ["age"]], "gender", "age")
+            .agg(F.when(by_age, "age").otherwise("gender").alias("attribute"),
+                 F.count(F.lit(1)).alias("customers"),
+                 F.when(~by_age, F.coalesce(F.sum("previous_purchases"), F.lit(0))).alias("previous_purchases"),
+                 F.count_if(F.col("frequency_of_purchases") == "Weekly").alias("weekly_customers"),
+                 F.count_if("_dearest").alias("dearest_purchases"))
+            .select("attribute", F.when(F.col("attribute") == "age", F.col("age").cast("string"))
+                    .otherwise(F.col("gender")).alias("value"),
+                    "customers", "previous_purchases", "weekly_customers", "dearest_purchases"))
+
+
+def survey_buyer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gender and which age buys most, most often and the dearest goods."""
+    return buyer_groups(_survey(spark, data_dir))
+
+
+SURVEY_BUYER_GROUPS_SQL = """
+WITH s AS (SELECT DISTINCT ON (customer_id) *, CASE WHEN NOT isnan(purchase_amount_usd) THEN purchase_amount_usd END AS amount
+           FROM survey_responses),
+a AS (SELECT *, coalesce(amount = (SELECT max(amount) FROM s), false) AS dearest FROM s)
+SELECT 'gender' AS attribute, gender AS value, count(*) AS customers, CAST(sum(previous_purchases) AS BIGINT) AS previous_purchases,
+  count(*) FILTER (WHERE frequency_of_purchases = 'Weekly') AS weekly_customers, count(*) FILTER (WHERE dearest) AS dearest_purchases
+FROM a GROUP BY gender
+UNION ALL
+SELECT 'age', CAST(age AS VARCHAR), count(*), NULL, count(*) FILTER (WHERE frequency_of_purchases = 'Weekly'),
+  count(*) FILTER (WHERE dearest) FROM a GROUP BY age
+"""

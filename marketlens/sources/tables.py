@@ -72,15 +72,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str,
              schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a CSV export with a header row.
+    """Read a CSV export with a header row; quoted text may hold line breaks.
 
-    With a schema the read is a single pass; without one Spark infers types,
-    which costs an extra pass and is meant for exploration only.
+    With a schema the read is a single pass, and a field that does not fit its
+    type is an error; without one Spark infers types, which costs an extra pass
+    and is meant for exploration only.  Empty fields are NULL.  A file is read
+    by one task, so a large export should come in several files.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(header=True, escape='"', multiLine=True, encoding="UTF-8")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as CSV that :func:`read_csv` reads back unchanged, except that empty text becomes NULL.
+
+    UTF-8 with a header line; text is quoted where needed.
+    """
+    df.write.options(header=True, escape='"', emptyValue="", encoding="UTF-8", ignoreLeadingWhiteSpace=False,
+                     ignoreTrailingWhiteSpace=False, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from marketlens.plans import experiment, films, orders, sellers, shoppers, shops, staff
+from marketlens.plans import (experiment, exports, films, order_book, orders, search_habits, sellers, shoppers, shops,
+                              staff, survey)
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -16,7 +17,10 @@ CASES = [
     (staff, "industry_top_earner_one"),(staff, "industry_bottom_earner_one"),
     (shops, "shop_day_totals"), (shops, "city_category_sales"), (shops, "city_category_share"),
     (shops, "top_goods_per_shop_day"), (shops, "previous_date_sales"),
-    (shops, "product_dimension_check"),
+    (shops, "product_dimension_check"), (exports, "csv_exports_load"), (survey, "survey_buyer_groups"),
+    (order_book, "products_bought_together"), (order_book, "order_changes_between_dates"),
+    (order_book, "daily_orders_in_transit"), (search_habits, "monthly_search_retention"),
+    (search_habits, "next_query_suggestions"), (search_habits, "search_paths"),
 ]
 
 

@@ -28,24 +28,33 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol op
 summary table tbody td tfoot th thead tr ul aside""".split())
 CONTAINERS = frozenset("html body main article section div td center header".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+DEEPEST = 200  # containers nested deeper than this belong to the one around them
 CLOSES_ITSELF = {"li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 # Elements that group others; only their ids can mark furniture, as those of headings and text name a topic.
 GROUPS = CONTAINERS | frozenset("ul ol dl table fieldset".split())
-# Classes, ids and roles that mark page furniture: such a word, alone or with others that only say where or what shape.
-FURNITURE = re.compile(
-    r"""(?:(?:PLACE)[_-]+)*(?:WORD)(?:[_-]+(?:WORD|PLACE))*""".replace("WORD", """ads?|advert|adverts|advertisements?|
-    advertising|banners?|sponsor|sponsors|sponsored|promos?|promotions?|promoted|nav|navs|navbar|navigation|menus?|
-    menubar|breadcrumbs?|sidebars?|side-bar|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|
-    comments?|commentlist|disqus|replies|reply|respond|related|recommended|recommendations?|share|sharing|social|
-    widgets?|pagination|pager|toolbar|login|search|complementary|contentinfo""").replace("PLACE", r"""site|page|main|
-    primary|secondary|global|top|bottom|left|right|header|lists?|items?|links?|buttons?|icons?|bar|box|block|area|
-    section|form|posts?|articles?|container|wrapper|wrap|inner|slot|unit|\d+"""),
-    re.VERBOSE | re.IGNORECASE)
-
-
-# Comments and declarations, or one tag with its attributes; a cut-off tag runs to the end.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|
-    <(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.VERBOSE | re.DOTALL)
+# Classes, ids and roles that mark page furniture: such a word, alone or with others that only say where, whose or what shape.
+_NEAR = r"""site|page|main|user|reader|visitor|primary|secondary|global|top|bottom|left|right|header|lists?|items?|links?|
+    buttons?|icons?|bar|box|block|area|section|sections|thread|threads|count|form|posts?|articles?|container|wrapper|wrap|inner|
+    slot|unit|widget|policy|\d+"""
+
+
+def _labels(words: str) -> re.Pattern:
+    return re.compile(rf"(?:(?:{_NEAR})[_-]+)*(?:{words})(?:[_-]+(?:{words}|{_NEAR}))*", re.VERBOSE | re.IGNORECASE)
+
+
+# What is never part of an article, even inside one.
+NEVER = _labels("""ads?|advert|adverts|advertisements?|advertising|sponsor|sponsors|sponsored|promos?|promotions?|promoted|
+    cookies?|consent|gdpr|notice|notices|alerts?|popup|modal|newsletter|subscribe|comments?|commentlist|disqus|replies|reply|
+    respond|responses|discussion|nav|navs|navbar|navigation|menus?|menubar|breadcrumbs?|footer|masthead|login|pagination|
+    pager|hidden""")
+# What is furniture unless the whole article stands in it, as in a page-wide container "related-sidebar".
+AROUND = _labels("""banners?|sidebars?|side-bar|related|recommended|recommendations?|share|sharing|social|widgets?|toolbar|
+    search|complementary|contentinfo""")
+HIDDEN = re.compile(r"""(?:^|[\s"'])hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*display\s*:\s*none""", re.IGNORECASE)
+
+# A comment, a declaration, or the start of a tag.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)", re.DOTALL)
+TAG_STOP = re.compile("[>\"']")
 LABELS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements whose content is not markup.
 RAW = {tag: re.compile(rf"</{tag}\b", re.IGNORECASE)
@@ -55,43 +64,51 @@ RAW = {tag: re.compile(rf"</{tag}\b", re.IGNORECASE)
 class PageText:
     """Blocks of text outside page furniture, each with the path of its containers.
 
-    An element that only its labels mark as furniture is kept if it holds most of
-    the page's running text.
+    An element that only its labels mark as furniture is kept if the article or
+    main element stands in it, or else, on a page without either, its first
+    heading.  Adverts, notices, menus and readers' comments never are.
     """
 
     def __init__(self) -> None:
         # Tag, path, whether its text is skipped, numbers of the elements around it that are labelled as furniture.
         self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
         self.labelled = 0
+        self.holders: dict[str, set[int]] = {}  # labelled elements around an article, main element or heading
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[str, str, int, tuple[int, ...]]] = []  # path, text, characters in links, labelled
 
     def read(self, html: str) -> list[tuple[str, str, int]]:
-        at = 0
+        at, last_quote = 0, {quote: html.rfind(quote) for quote in "\"'"}
+
+        def tag_end(at: int) -> int:
+            """Behind the next ``>`` outside quotes; a quote that is never closed is an ordinary character."""
+            while stop := TAG_STOP.search(html, at):
+                at = stop.end()
+                if stop[0] == ">":
+                    return at
+                if at <= last_quote[stop[0]]:
+                    at = html.index(stop[0], at) + 1
+            return len(html)
+
         while tag := MARKUP.search(html, at):
             if tag.start() > at:
                 self.add_text(html[at:tag.start()])
             at = tag.end()
             if name := tag[2] and tag[2].lower():
+                at = tag_end(at)
                 if tag[1]:
                     self.end_tag(name)
                 else:
-                    self.start_tag(name, tag[3])
+                    self.start_tag(name, html[tag.end():at].removesuffix(">"))
                     if name in RAW:
                         end = RAW[name].search(html, at)
                         at = end.start() if end else len(html)
         self.add_text(html[at:])
         self.end_block()
-        held, total = [0] * self.labelled, 0
-        for _, text, linked, around in self.blocks:
-            score = running_text(text, linked)
-            total += score
-            for number in around:
-                held[number] += score
-        return [(path, text, linked) for path, text, linked, around in self.blocks
-                if all(2 * held[number] > total for number in around)]
+        kept = next((self.holders[tag] for tag in ("article", "main", "h1") if tag in self.holders), set())
+        return [(path, text, linked) for path, text, linked, around in self.blocks if kept.issuperset(around)]
 
     def end_block(self) -> None:
         if self.parts:
@@ -121,17 +138,24 @@ class PageText:
             return
         _, path, skipped, around = self.open[-1]
         named = {k.lower(): a or b or c for k, a, b, c in LABELS.findall(attributes)} if attributes else {}
-        if tag in CONTAINERS:
+        if tag in CONTAINERS and len(self.open) < DEEPEST:
             classes = sorted(set(re.sub(r"\d+", "", named.get("class", "")).lower().split()))
             path = f"{path}>{'.'.join([tag, *classes])}"
         whole_page = tag in ("html", "body", "main", "article")
         page_header = tag == "header" and not any(x[0] in ("article", "main") for x in self.open)
         labels = " ".join(v for k, v in named.items() if k != "id" or tag in GROUPS).split()
-        furniture = not whole_page and any(map(FURNITURE.fullmatch, labels))
-        if furniture and tag in BLOCKS:
-            around = (*around, self.labelled)
-            self.labelled += 1
-        self.open.append((tag, path, skipped or tag in SKIPPED or page_header or (furniture and tag not in BLOCKS), around))
+        never = (bool(attributes) and HIDDEN.search(attributes) is not None
+                 or not whole_page and any(map(NEVER.fullmatch, labels)))
+        if not whole_page and any(map(AROUND.fullmatch, labels)):
+            if tag in BLOCKS:
+                around = (*around, self.labelled)
+                self.labelled += 1
+            else:
+                never = True
+        skipped = skipped or never or tag in SKIPPED or page_header
+        if tag in ("article", "main", "h1") and not skipped:
+            self.holders.setdefault(tag, set(around))
+        self.open.append((tag, path, skipped, around))
         self.links += tag == "a"
 
     def end_tag(self, tag: str) -> None:

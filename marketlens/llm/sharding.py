@@ -25,19 +25,19 @@ ROW_BITS = 24
 def text_key(text: Column, row: Column) -> Column:
     """A hash of the text in the upper bits, one of the row below: copies lie side by side.
 
-    A passage copied into a third of all rows can still be cut between rows.
+    A text whose copies outweigh a whole shard can still be cut between rows.
     """
     upper = F.shiftleft(F.shiftright(F.xxhash64(text), ROW_BITS), ROW_BITS)
     return upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(row), 64 - ROW_BITS))
 
 
-def sample_splitters(rows: DataFrame, ranges: int, per_range: int, whole: float,
+def sample_splitters(rows: DataFrame, ranges: int, per_range: int, hot: np.ndarray,
                      seed: int) -> np.ndarray:
     """About ``ranges`` - 1 quantiles of the keys, weighted by size.
 
     A row is drawn with probability ``ranges * per_range * size / total`` (at
     most 1), so the driver gets that many rows on average, whatever the input.
-    A splitter falls between two texts, or within one whose copies outweigh ``whole``.
+    A splitter falls between two texts, or within one of the ``hot`` ones.
     """
     total = rows.agg(F.sum("size")).first()[0] or 0
     if ranges < 2 or not total:
@@ -48,12 +48,9 @@ def sample_splitters(rows: DataFrame, ranges: int, per_range: int, whole: float,
     keys = drawn["_key"].to_numpy()
     if not len(keys):
         return np.empty(0, np.int64)
-    weights = np.maximum(drawn["size"].to_numpy(float), step)
-    weight = np.cumsum(weights)
+    weight = np.cumsum(np.maximum(drawn["size"].to_numpy(float), step))
     picked = keys[np.searchsorted(weight, weight[-1] * np.arange(1, ranges) / ranges)]
-    texts, of = np.unique(keys >> ROW_BITS, return_inverse=True)
-    hot = np.isin(picked >> ROW_BITS, texts[np.bincount(of, weights) > whole])
-    return np.unique(np.where(hot, picked, picked >> ROW_BITS << ROW_BITS))
+    return np.unique(np.where(np.isin(picked >> ROW_BITS, hot), picked, picked >> ROW_BITS << ROW_BITS))
 
 
 def range_of(splitters: np.ndarray) -> Column:
@@ -77,12 +74,13 @@ def deal(sizes: dict[int, int], shards: int) -> np.ndarray:
 
 def shard_by_bytes(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", text: str = "text",
                    overhead: int = 16, ranges_per_shard: int = 64, per_range: int = 16,
-                   whole: float = 0.25) -> DataFrame:
+                   fullest: float = 0.25) -> DataFrame:
     """Deal documents to ``shards`` shards of near-equal bytes; one row per document.
 
     A document weighs its UTF-8 bytes plus ``overhead``; a NULL text is empty
-    (checksum 0).  Equal texts share a shard unless they fill more than the part
-    ``whole`` of one.  ``slot`` numbers each shard's documents from 0.  Ids are carried
+    (checksum 0).  Equal texts share a shard unless they outweigh a whole one.
+    Ranges of several texts are subdivided until they fill at most the part
+    ``fullest`` of a shard.  ``slot`` numbers each shard's documents from 0.  Ids are carried
     along and may repeat or be NULL; other columns are not read.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -92,22 +90,22 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", text
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_key", text_key(F.col("_text"), F.col("_row"))).drop("_text"), "shard-keys")
     ranges = shards * ranges_per_shard
-    most = whole * (rows.agg(F.sum("size")).first()[0] or 0) / shards
-    splitters = sample_splitters(rows, ranges, per_range, most, 0)
-    for again in (1, 2, 3):
-        sizes = {r[0]: (r[1], r[2]) for r in rows.groupBy(range_of(splitters).alias("_range"))
-                 .agg(F.sum("size"), F.count(F.lit(1))).collect()}
-        overfull = {r: s for r, (s, n) in sizes.items() if s > most and n > 1}
-        if not overfull:
+    shard_size = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    text_of = F.shiftright("_key", ROW_BITS)
+    hot = (rows.groupBy(text_of.alias("_text")).agg(F.sum("size").alias("_size"))
+           .where(F.col("_size") > shard_size).toPandas()["_text"].to_numpy(np.int64))  # fewer than there are shards
+    splitters = sample_splitters(rows, ranges, per_range, hot, 0)
+    for again in range(1, 5):
+        sizes = rows.groupBy(range_of(splitters).alias("_range")).agg(
+            F.sum("size"), F.count(F.lit(1)), F.min(text_of), F.max(text_of)).collect()
+        overfull = {r: size for r, size, n, first, last in sizes
+                    if size > fullest * shard_size and n > 1 and (first != last or first in hot)}
+        if not overfull or again == 4:
             break
         inside = rows.where(range_of(splitters).isin(list(overfull)))
-        finer = sample_splitters(inside, int(4 * sum(overfull.values()) / most) + 2,
-                                 per_range, most, again)
+        finer = sample_splitters(inside, int(4 * sum(overfull.values()) / (fullest * shard_size)) + 2, per_range, hot, again)
         splitters = np.union1d(splitters, finer)
-    else:
-        sizes = {r[0]: (r[1], 0) for r in rows.groupBy(range_of(splitters).alias("_range"))
-                 .agg(F.sum("size")).collect()}
-    shard_of = deal({r: s for r, (s, _) in sizes.items()}, shards)
+    shard_of = deal({r: size for r, size, *_ in sizes}, shards)
 
     @F.arrow_udf(T.IntegerType())
     def shard(keys: pa.Array) -> pa.Array:

@@ -141,7 +141,7 @@ def mix_sources(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), shar
     per_source = written(docs.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_n")), "mix-sources")
     targets = written(source_targets(per_source.drop("_n"), weights, share, most), "mix-targets")
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))  # a source may have no words
     rated = (docs.join(targets.withColumnRenamed("source", "_source"),
                        F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("copies", F.floor(rate).cast("int")).withColumn("p", rate - F.floor(rate))
@@ -159,10 +159,10 @@ def take_mix(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **o
     Rows that repeat an id and its text are taken as often as the first of them.
     """
     copies = (mix_sources(docs, doc_id=doc_id, text=text, **options)
-              .groupBy("key").agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.withColumn("_key", F.xxhash64(doc_id, text)).join(copies, F.col("_key") == F.col("key"))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(docs.columns))
+              .groupBy("key").agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = docs.select(F.xxhash64(doc_id, text).alias("key"), F.struct(*docs.columns).alias("row"))
+    return (rows.join(copies, "key").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select("row.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

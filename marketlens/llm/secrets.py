@@ -1,10 +1,10 @@
-"""Secret scan: known formats, plus opaque tokens that only few owners hold.
+"""Secret scan: known formats and opaque tokens, told apart by how many owners hold them.
 
+The hash of every secret value is counted over the whole corpus by distinct
+repository and owner.  One that many of them share is an example copied from
+documentation; one that stays with its owner looks like a live credential.
 Known formats (assigned passwords and keys, access ids, long hex strings) are
-always reported.  Any other opaque token is only a candidate: its hash is
-counted over the whole corpus by distinct repository and owner.  A token that
-many of them share is an example copied from documentation; one that stays
-with its owner looks like a live credential and is reported too.
+reported either way, with that mark; other opaque tokens only if they look live.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 import xxhash
@@ -45,23 +46,23 @@ def looks_random(token: bytes, min_entropy: float = 3.2) -> bool:
 
 
 def find_candidates(text: bytes) -> list[tuple[int, int, int, int]]:
-    """(start, kind, end, hash of the matched text) by start, in code points."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text.lower())
+    """(start, kind, end, hash of the secret value) by start, in code points."""
+    found = [(m.start(), 0, m.end(), text[m.start(2):m.end(2)]) for m in ASSIGN.finditer(text.lower())
              if m.end(2) - m.start(2) >= 6]
-    found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
+    found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     known = list(found)
-    found += [(m.start(), TOKEN, m.end()) for m in OPAQUE.finditer(text)
-              if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, _, e in known)]
+    found += [(m.start(), TOKEN, m.end(), m[0]) for m in OPAQUE.finditer(text)
+              if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, _, e, _ in known)]
     if not found:
         return []
     points, at, last = {}, 0, 0
-    for edge in sorted({x for s, _, e in found for x in (s, e)}):
+    for edge in sorted({x for s, _, e, _ in found for x in (s, e)}):
         at += len(text[last:edge].decode("utf-8", "replace"))
         points[edge] = at
         last = edge
-    return [(points[s], k, points[e], xxhash.xxh64_intdigest(text[s:e]) - 2**63)
-            for s, k, e in sorted(found)]
+    return [(points[s], k, points[e], xxhash.xxh64_intdigest(value) - 2**63)
+            for s, k, e, value in sorted(found)]
 
 
 @F.arrow_udf(SPANS)
@@ -75,38 +76,36 @@ def candidates(text: pa.Array) -> pa.Array:
 
 def find_secrets(docs: DataFrame, *, text: str = "text", repository: str = "source",
                  owner: str = "source", max_owners: int = 3, keep_text: bool = True) -> DataFrame:
-    """Add ``secret_spans``, an array of (start, kind, end, hash) sorted by start, then kind.
-
-    Opaque tokens stay only when at most ``max_owners`` distinct repositories
-    and at most as many distinct owners have them; NULL counts as one of each.
-    A NULL or empty text has no spans.  Rows are told apart by a number
-    written with them, so repeated rows and ids are fine.  An input column
-    named ``secret_spans`` is replaced.  ``keep_text=False`` drops the text
-    early, for callers that need the spans alone.
+    """Add ``secret_spans``, an array of (start, kind, end, hash, example) sorted by start, then kind.
+
+    ``example`` marks a secret whose value more than ``max_owners`` distinct
+    repositories or owners have; NULL counts as one of each.  Opaque tokens
+    with that mark are left out.  A NULL or empty text has no spans.  Rows are
+    told apart by a number written with them, so repeated rows and ids are
+    fine, and columns may have any name; one named ``secret_spans`` is
+    replaced.  ``keep_text=False`` drops the text early, for callers that need
+    the spans alone.
     """
-    found = docs.withColumn("secret_spans", candidates(F.col(text)))
-    if not keep_text:
-        found = found.drop(text)
-    is_token = lambda s: s["kind"] == TOKEN
-    found = written(found.withColumn("_row", F.monotonically_increasing_id())
-                    .withColumn("_open", F.exists("secret_spans", is_token)), "secret-candidates")
-    tokens = (found.where("_open")
-              .select("_row", F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("_repo"),
-                      F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"),
-                      F.explode(F.filter("secret_spans", is_token)).alias("_s"))
-              .select("_row", "_repo", "_owner", F.col("_s.hash").alias("_hash")))
-    copied = (tokens.groupBy("_hash", "_repo", "_owner").agg(F.lit(1).alias("_one"))
-              .groupBy("_hash").agg(F.countDistinct("_repo").alias("_repos"),
-                                    F.countDistinct("_owner").alias("_owners"))
-              .where((F.col("_repos") > max_owners) | (F.col("_owners") > max_owners))
-              .select("_hash"))
-    examples = (tokens.join(copied, "_hash", "left_semi")
-                .groupBy("_row").agg(F.collect_set("_hash").alias("_examples")))
-    settled = found.where("_open").join(examples, "_row", "left").withColumn(
-        "secret_spans", F.filter("secret_spans", lambda s: (s["kind"] != TOKEN) | ~F.array_contains(
-            F.coalesce("_examples", F.array().cast("array<bigint>")), s["hash"])))
-    columns = [c for c in found.columns if c not in ("_row", "_open")]
-    return found.where("NOT _open").select(columns).unionByName(settled.select(columns))
+    kept = [c for c in docs.columns if c != "secret_spans" and (keep_text or c != text)]
+    who = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (repository, owner)]
+    found = written(docs.select(
+        F.monotonically_increasing_id().alias("number"), F.struct(*kept).alias("row"), who[0].alias("repository"),
+        who[1].alias("owner"), candidates(F.col(text)).alias("spans")), "secret-candidates")
+    some = found.where(F.size("spans") > 0)
+    values = some.select("number", "repository", "owner", F.explode("spans.hash").alias("hash"))
+    copied = (values.select("hash", "repository", "owner").distinct()
+              .groupBy("hash").agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
+              .where((F.col("repositories") > max_owners) | (F.col("owners") > max_owners)).select("hash"))
+    examples = values.join(copied, "hash", "left_semi").groupBy("number").agg(F.collect_set("hash").alias("examples"))
+
+    def marked(example: Callable[[Column], Column]) -> Column:
+        return F.transform("spans", lambda s: F.struct(*(s[c].alias(c) for c in ("start", "kind", "end", "hash")),
+                                                       example(s).alias("example")))
+
+    judged = marked(lambda s: F.coalesce(F.array_contains("examples", s["hash"]), F.lit(False)))
+    judged = F.filter(judged, lambda s: (s["kind"] != TOKEN) | ~s["example"])
+    return (found.where(F.size("spans") == 0).select("row.*", marked(lambda s: F.lit(False)).alias("secret_spans"))
+            .unionByName(some.join(examples, "number", "left").select("row.*", judged.alias("secret_spans"))))
 
 
 def spans_text(spans: Column) -> Column:
@@ -127,12 +126,12 @@ def mask(text: str, spans: list[tuple[int, int]], by: str) -> str:
 
 
 def mask_secrets(docs: DataFrame, *, text: str = "text", by: str = "[secret]") -> DataFrame:
-    """Replace every span of ``secret_spans`` (overlapping ones together) in the text."""
+    """Replace every span of ``secret_spans`` that is no example (overlapping ones together) in the text."""
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([t if not s or t is None else
-                         mask(t, [(x["start"], x["end"]) for x in s], by)
+                         mask(t, [(x["start"], x["end"]) for x in s if not x["example"]], by)
                          for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
     return docs.withColumn(text, F.when(F.size("secret_spans") > 0, masked(
@@ -148,4 +147,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secret_spans", lambda s: s["kind"] != TOKEN)
     return found.select("doc_id", *map(count, KINDS[:3]),
                         F.sha2(spans_text(base), 256).alias("base_sha256"),
-                        spans_text(F.col("secret_spans")).alias("spans"), count("token"))
+                        spans_text(F.col("secret_spans")).alias("spans"), count("token"),
+                        F.size(F.filter("secret_spans", lambda s: s["example"])).cast("long").alias("n_examples"))

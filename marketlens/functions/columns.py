@@ -44,30 +44,9 @@ def contains_any_lower(c: str | Column, terms: list[str] | tuple[str, ...]) -> C
     return F.coalesce(cond, F.lit(False))
 
 
-def format_fixed(c: str | Column, scale: int = 2) -> Column:
-    """A number as plain text with exactly ``scale`` decimals, no padding."""
-    return col(c).cast(f"decimal(38,{scale})").cast("string")
-
 
 def guarded_ratio(a: str | Column, b: str | Column) -> Column:
     """a / (a + b) when the sum is positive, else 0.0 (NULL inputs give 0.0)."""
     a, b = col(a), col(b)
     total = a + b
     return F.when(total > 0, a.cast("double") / total).otherwise(F.lit(0.0))
-
-
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole-or-fractional seconds from ``start`` to ``end`` (timestamps)."""
-    return (F.unix_micros(F.to_timestamp(col(end))) -
-            F.unix_micros(F.to_timestamp(col(start)))) / F.lit(1_000_000.0)
-
-
-def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Exact microseconds from ``start`` to ``end`` as a long."""
-    return (F.unix_micros(F.to_timestamp(col(end))) -
-            F.unix_micros(F.to_timestamp(col(start))))
-
-
-def rank_null_first_desc(c: str | Column) -> Column:
-    """Sort key: descending with NULLs first (the SQL default for DESC)."""
-    return col(c).desc_nulls_first()

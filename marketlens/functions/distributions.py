@@ -21,34 +21,20 @@ def norm_sf_value(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
-def _betacf(a: float, b: float, x: float, max_iter: int = 50_000, eps: float = 1e-16) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))), the continued fraction of the incomplete beta function.
+
+    Evaluated from its far end, at twice the depth each time until it stays the same.
+    """
+    depth, before, value = 64, math.inf, 1.0
+    while abs(value - before) > 1e-15 * abs(value) and depth < 1 << 20:
+        before, value = value, 1.0
+        for n in range(depth, 0, -1):
+            m = n // 2
+            top = -(a + m) * (a + b + m) if n % 2 else m * (b - m)
+            value = 1.0 + top * x / ((a + n - 1) * (a + n)) / value
+        depth *= 2
+    return 1.0 / value
 
 
 def betainc_value(a: float, b: float, x: float) -> float:
@@ -61,8 +47,8 @@ def betainc_value(a: float, b: float, x: float) -> float:
                 + a * math.log(x) + b * math.log1p(-x))
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_sf_value(t: float, df: float) -> float:
@@ -203,10 +189,6 @@ def wilcoxon_exact_cdf_value(doubled_ranks: list[int], statistic: float) -> floa
     return sum(ways[:limit + 1]) / 2 ** len(doubled_ranks)
 
 
-def wilcoxon_exact_p_value(doubled_ranks: list[int], statistic: float) -> float:
-    """Two-sided p-value, min(1, 2 P(W+ <= statistic)), of the smaller rank sum."""
-    return min(1.0, 2 * wilcoxon_exact_cdf_value(doubled_ranks, statistic))
-
 
 @F.pandas_udf(T.DoubleType())
 def _mw_exact(m: pd.Series, n: pd.Series, u: pd.Series) -> pd.Series:

@@ -46,10 +46,6 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],
               .where(F.col("_rn") <= k).drop("_rn"))
 
 
-def global_aggregates(df: DataFrame, *aggs: Column) -> DataFrame:
-    """A one-row table of global aggregates, to be attached to other rows."""
-    return df.agg(*aggs)
-
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row table (a global aggregate) on every row of ``df``.

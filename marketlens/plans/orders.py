@@ -40,24 +40,23 @@ WHERE rn = 1
 """
 
 
-def upsert_current_orders(spark: SparkSession, changes: DataFrame, table_path: str) -> None:
-    """Merge order versions into the current-orders table at ``table_path``.
+def upsert_current_orders(changes: DataFrame, table_path: str, batch_id: int) -> None:
+    """Merge a batch of order versions into the current-orders table at ``table_path``.
 
     Keeps the greatest version per order id, so older versions arriving late
-    never win and rerunning the same changes leaves the table unchanged.
+    never win and running a batch again leaves the table unchanged.
     """
-    merge_into(spark, changes.select(*ORDER_COLUMNS), table_path, ["order_id"],
-               VERSION_ORDER)
+    merge_into(changes.select(*ORDER_COLUMNS), table_path, batch_id, ["order_id"], VERSION_ORDER)
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path, ORDER_COLUMNS, ["order_id"], VERSION_ORDER)
+    return read_merged(spark, table_path, SCHEMAS["market_orders"], ["order_id"], VERSION_ORDER)
 
 
 def orders_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole order feed into a fresh current-orders table and read it."""
     table = os.path.join(fresh_work_dir(spark, "current-orders"), "orders")
-    upsert_current_orders(spark, read_table(spark, data_dir, "market_orders"), table)
+    upsert_current_orders(read_table(spark, data_dir, "market_orders"), table, 0)
     return read_current_orders(spark, table)
 
 

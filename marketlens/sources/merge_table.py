@@ -1,101 +1,68 @@
-"""Keyed merge ("upsert") into Parquet tables that only ever grow by new folders.
-
-A merged table keeps one row per key: the greatest by a version order.  Every
-merge appends its changes as a folder of its own, and reading takes the
-greatest version per key over all folders.  A folder counts once Spark has
-marked it as finished, so a merge that stops halfway leaves the table as it
-was, and applying the same changes twice changes nothing.
-
-After a number of merges the table is compacted into one new folder, which
-replaces the earlier ones by its number.  Nothing is deleted: folders below
-the newest finished ``compact-`` one are no longer read and may be removed.
-One writer per table at a time.
+"""Parquet tables that keep the latest version of every key, fed in numbered batches.
+
+Each batch is a partition of its own, written with Spark's dynamic partition
+overwrite: a batch that is replayed after a failure replaces what its first try
+left, and never touches another batch.  Reading takes the greatest version per
+key by an aggregate, so late versions never win.  Batch numbers belong to the
+table: a stream that feeds it keeps its checkpoint as long as the table lives,
+and one writer works at a time.  A table of very many batches reads faster once its current rows are
+written as batch 0 of a new one.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.relational import latest_per_key
 
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs_path(spark, path)
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+BATCH = "_batch"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a file stream with its schema.
 
-    A table stored as a folder streams that folder; a table stored as one
-    file streams it through a glob, since a stream source needs a folder or
+    The table may be a folder or one file; a stream source takes both through
     a pattern.  A micro-batch takes all new files unless a number is given.
     """
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if not is_directory(spark, path):
-        path = os.path.join(data_dir, f"{name}.parque[t]")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
+    return reader.parquet(os.path.join(data_dir, f"{name}.parque[t]"))
 
-def _folders(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
-    """(number, name, finished) of the table's folders, by number."""
-    hpath, fs = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = [f.getPath().getName() for f in fs.listStatus(hpath)]
-    return sorted((int(n.split("-")[1]), n, fs.exists(_fs_path(spark, f"{path}/{n}/_SUCCESS")[0]))
-                  for n in names if n.startswith(("change-", "compact-")))
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as batch ``batch_id``, in place of an earlier try of the same batch."""
+    (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path))
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the folders that make up the table now."""
-    finished = [(number, name) for number, name, done in _folders(spark, path) if done]
-    base = max((n for n, name in finished if name.startswith("compact-")), default=-1)
-    return [f"{path}/{name}" for n, name in finished
-            if n > base or n == base and name.startswith("compact-")]
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of all batches with their ``_batch``; no rows if none was written yet."""
+    whole = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    spark.createDataFrame([], whole).write.mode("ignore").partitionBy(BATCH).parquet(path)
+    return spark.read.schema(whole).parquet(path)
 
-def append_folder(spark: SparkSession, rows: DataFrame, path: str, kind: str = "change",
-                  partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as the table's next folder."""
-    number = max((n for n, _, _ in _folders(spark, path)), default=0) + 1
-    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    writer.parquet(f"{path}/{kind}-{number:09d}-{uuid.uuid4().hex[:8]}")
 
-
-def merge_into(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
-               order: Sequence[str], compact_after: int = 32) -> None:
-    """Merge ``changes`` into the table at ``path``: greatest row per key wins.
+def merge_into(changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Add a batch of versions to the table at ``path``; only the greatest per key is stored.
 
     ``order`` names the version columns compared first (NULL lowest); the
-    remaining columns break ties so the result never depends on row order.
-    The cost follows the size of the changes; once ``compact_after`` folders
-    have gathered, the table is rewritten as one.
+    remaining columns break ties, so the result never depends on row order.
+    The cost follows the size of the changes, not of the table.
     """
-    append_folder(spark, latest_per_key(changes, keys, order), path)
-    if len(finished_folders(spark, path)) > compact_after:
-        append_folder(spark, _latest(spark, path, keys, order), path, "compact")
-
-
-def _latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return latest_per_key(spark.read.parquet(*finished_folders(spark, path)), keys, order)
+    write_batch(latest_per_key(changes, keys, order), path, batch_id)
 
 
-def read_merged(spark: SparkSession, path: str, columns: Sequence[str], keys: Sequence[str],
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                 order: Sequence[str]) -> DataFrame:
-    """The current row of every key, as of the folders finished now."""
-    return _latest(spark, path, keys, order).select(*columns)
+    """The current row of every key; ``order`` may name ``_batch`` to let later batches win."""
+    rows = read_batches(spark, path, schema)
+    if BATCH not in order:
+        rows = rows.drop(BATCH)
+    return latest_per_key(rows, keys, order).select(*schema.names)

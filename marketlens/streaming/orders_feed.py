@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans.orders import ORDER_COLUMNS, read_current_orders, upsert_current_orders
+from marketlens.plans.orders import read_current_orders, upsert_current_orders
 from marketlens.session import fresh_work_dir
 from marketlens.sources.merge_table import stream_table
 from marketlens.sources.tables import SCHEMAS
@@ -21,7 +21,7 @@ def start_current_orders_stream(feed: DataFrame, table_path: str, checkpoint: st
     table because the merge keeps the greatest version per order.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_orders(batch.sparkSession, batch.select(*ORDER_COLUMNS), table_path)
+        upsert_current_orders(batch, table_path, batch_id)
 
     writer = (feed.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))

@@ -8,8 +8,8 @@ can change the label of the row before it.  Each micro-batch therefore:
    into the label table by searchid (later batches win);
 2. then appends the batch's rows to the search store.
 
-Labels are written before rows are stored, and exact copies of a row never
-change a label, so a batch replayed after a failure gives the same labels.
+A batch replayed after a failure leaves its own stored rows out and replaces
+both its partitions, so it gives the same labels.
 Stored rows are partitioned by calendar period, so a batch reads back only the
 periods of the sequences it touches.
 """
@@ -17,7 +17,6 @@ periods of the sequences it touches.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +24,13 @@ from pyspark.sql import types as T
 
 from marketlens.plans.search import LABEL_COLUMNS, SEQUENCE_KEYS, label_searches
 from marketlens.session import fresh_work_dir
-from marketlens.sources.merge_table import (append_folder, finished_folders, merge_into, read_merged,
-                                           stream_table)
+from marketlens.sources.merge_table import BATCH, merge_into, read_batches, read_merged, stream_table, write_batch
 from marketlens.sources.tables import SCHEMAS
 
 DAY = "_period"
-BATCH = "_batch"
-COMPACT_AFTER = 32
-LOG_COLUMNS = [f.name for f in SCHEMAS["search_log"].fields]
+LOG_COLUMNS = SCHEMAS["search_log"].names
+# The schema keeps periods text, whatever they look like.
+STORED = T.StructType([*SCHEMAS["search_log"].fields, T.StructField(DAY, T.StringType())])
 
 
 def period_part(period: str = "month"):
@@ -54,24 +52,15 @@ def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     rows = batch.select(*LOG_COLUMNS).withColumn(DAY, period_part(period))
     seq = F.struct(*[F.col(k) for k in SEQUENCE_KEYS]).alias("_seq")
     seqs = rows.select(seq, DAY).dropDuplicates()
-    context = rows.select(*LOG_COLUMNS)
-    if folders := finished_folders(spark, store):
-        # Prune to the touched periods first (partition pruning), then keep the
-        # touched sequences; the struct key matches NULL key parts like any
-        # other value.  The schema keeps periods text, whatever they look like.
-        schema = T.StructType([*SCHEMAS["search_log"].fields, T.StructField(DAY, T.StringType())])
-        stored = [spark.read.schema(schema).parquet(folder) for folder in folders]
-        stored = (reduce(DataFrame.unionByName, stored)
-                  .join(seqs.select(DAY).distinct(), DAY, "left_semi")
-                  .select(*LOG_COLUMNS, DAY, seq).join(seqs, ["_seq", DAY], "left_semi")
-                  .select(*LOG_COLUMNS))
-        context = context.unionByName(stored)
-    fresh = label_searches(context).withColumn(BATCH, F.lit(batch_id))
-    merge_into(spark, fresh, labels, ["searchid"], [BATCH])
-    append_folder(spark, rows, store, partition_by=[DAY])
-    if len(folders) >= COMPACT_AFTER:
-        whole = [spark.read.schema(schema).parquet(f) for f in finished_folders(spark, store)]
-        append_folder(spark, reduce(DataFrame.unionByName, whole).distinct(), store, "compact", [DAY])
+    # Prune to the touched periods first (partition pruning), then keep the
+    # touched sequences; the struct key matches NULL key parts like any other value.
+    stored = (read_batches(spark, store, STORED).where(F.col(BATCH) != batch_id)
+              .join(seqs.select(DAY).distinct(), DAY, "left_semi")
+              .select(*LOG_COLUMNS, DAY, seq).join(seqs, ["_seq", DAY], "left_semi")
+              .select(*LOG_COLUMNS))
+    labelled = label_searches(rows.select(*LOG_COLUMNS).unionByName(stored))
+    merge_into(labelled, labels, batch_id, ["searchid"], [])
+    write_batch(rows, store, batch_id, [DAY])
 
 
 def start_search_label_stream(log: DataFrame, store: str, labels: str, checkpoint: str,
@@ -86,7 +75,8 @@ def start_search_label_stream(log: DataFrame, store: str, labels: str, checkpoin
 
 
 def read_labels(spark: SparkSession, labels: str) -> DataFrame:
-    return read_merged(spark, labels, LABEL_COLUMNS, ["searchid"], [BATCH])
+    schema = label_searches(spark.createDataFrame([], SCHEMAS["search_log"])).select(*LABEL_COLUMNS).schema
+    return read_merged(spark, labels, schema, ["searchid"], [BATCH])
 
 
 def search_labels_stream(spark: SparkSession, data_dir: str) -> DataFrame:

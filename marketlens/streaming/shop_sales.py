@@ -6,12 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.session import fresh_work_dir
-from marketlens.sources.merge_table import merge_into, read_merged, stream_table
+from marketlens.sources.merge_table import BATCH, merge_into, read_merged, stream_table
 from marketlens.sources.tables import SCHEMAS
 
-DAILY_COLUMNS = ["date", "shopnumber", "lines", "units"]
+DAILY_TOTALS = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("shopnumber", T.LongType()),
+    T.StructField("lines", T.LongType()), T.StructField("units", T.LongType())])
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -35,8 +38,7 @@ def start_daily_sales_stream(lines: DataFrame, table_path: str, checkpoint: str,
     totals = daily_totals(lines)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, batch.withColumn("_batch", F.lit(batch_id)),
-                   table_path, ["date", "shopnumber"], ["_batch"])
+        merge_into(batch, table_path, batch_id, ["date", "shopnumber"], [])
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
@@ -45,7 +47,7 @@ def start_daily_sales_stream(lines: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_daily_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path, DAILY_COLUMNS, ["date", "shopnumber"], ["_batch"])
+    return read_merged(spark, table_path, DAILY_TOTALS, ["date", "shopnumber"], [BATCH])
 
 
 def shop_daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:

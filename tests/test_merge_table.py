@@ -3,46 +3,54 @@
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from marketlens.session import checkpoint_root
-from marketlens.sources.merge_table import finished_folders, merge_into, read_merged
+from marketlens.sources.merge_table import merge_into, read_batches, read_merged
 
 
-def merge(spark, path, rows, **options):
-    merge_into(spark, spark.createDataFrame(rows, "id long, version long, value string"), path,
-               ["id"], ["version"], **options)
+SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("version", T.LongType()),
+                       T.StructField("value", T.StringType())])
 
 
-def table(spark, path):
-    return {r.id: r.value for r in read_merged(spark, path, ["id", "value"], ["id"], ["version"]).collect()}
+def merge(spark, path, batch, rows):
+    merge_into(spark.createDataFrame(rows, SCHEMA), path, batch, ["id"], ["version"])
+
+
+def table(spark, path, order=("version",)):
+    return {r.id: r.value for r in read_merged(spark, path, SCHEMA, ["id"], order).collect()}
 
 
 def test_greatest_version_wins_in_any_order(spark, tmp_dir):
     path = f"{tmp_dir}/t"
-    merge(spark, path, [(1, 2, "new"), (2, 1, "b")])
-    merge(spark, path, [(1, 1, "late"), (3, 1, "c")])
-    merge(spark, path, [(1, 1, "late"), (3, 1, "c")])
+    assert table(spark, path) == {}
+    merge(spark, path, 0, [(1, 2, "new"), (2, 1, "b")])
+    merge(spark, path, 1, [(1, 1, "late"), (3, 1, "c")])
+    merge(spark, path, 2, [(1, 1, "late"), (3, 1, "c")])
+    merge(spark, path, 3, [])
     assert table(spark, path) == {1: "new", 2: "b", 3: "c"}
+    assert table(spark, path, ["_batch"]) == {1: "late", 2: "b", 3: "c"}
 
 
-def test_unfinished_folders_do_not_count(spark, tmp_dir):
+def test_replayed_batch_replaces_only_itself(spark, tmp_dir):
     path = f"{tmp_dir}/t"
-    os.makedirs(f"{path}/change-000000001-dead/_temporary/0")
-    merge(spark, path, [(1, 1, "a")])
-    os.makedirs(f"{path}/compact-000000009-dead/_temporary/0")
-    assert table(spark, path) == {1: "a"}
-    merge(spark, path, [(1, 2, "b")])
-    assert table(spark, path) == {1: "b"}
+    merge(spark, path, 0, [(1, 1, "a")])
+    before = sorted(os.listdir(f"{path}/_batch=0"))
+    merge(spark, path, 1, [(2, 1, "half")])
+    merge(spark, path, 1, [(2, 1, "whole"), (3, 1, "c")])
+    assert sorted(os.listdir(f"{path}/_batch=0")) == before
+    assert table(spark, path) == {1: "a", 2: "whole", 3: "c"}
+    assert read_batches(spark, path, SCHEMA).count() == 3
 
 
-def test_compaction_keeps_rows_and_old_files(spark, tmp_dir):
+def test_a_write_that_stopped_does_not_count(spark, tmp_dir):
     path = f"{tmp_dir}/t"
-    for i in range(5):
-        before = {f: os.path.getmtime(f) for f in finished_folders(spark, path)} if i else {}
-        merge(spark, path, [(i, 1, str(i)), (9, i, str(i))], compact_after=3)
-        assert all(os.path.getmtime(f) == t for f, t in before.items())
-    assert table(spark, path) == {0: "0", 1: "1", 2: "2", 3: "3", 4: "4", 9: "4"}
-    assert len(finished_folders(spark, path)) == 2
+    merge(spark, path, 0, [(1, 1, "a")])
+    os.makedirs(f"{path}/.spark-staging-dead/_batch=1")
+    os.makedirs(f"{path}/_temporary/0")
+    assert table(spark, path) == {1: "a"}
+    merge(spark, path, 1, [(1, 2, "b")])
+    assert table(spark, path) == {1: "b"}
 
 
 def test_cluster_needs_a_shared_folder():

@@ -35,16 +35,17 @@ def test_upsert_ignores_late_older_versions_and_reruns(spark, tmp_dir):
     table = f"{tmp_dir}/orders"
     first = spark.createDataFrame([_v(1, "Pending", 1), _v(2, "Pending", 1)],
                                   SCHEMAS["market_orders"])
-    orders.upsert_current_orders(spark, first, table)
+    orders.upsert_current_orders(first, table, 0)
     newer = spark.createDataFrame([_v(1, "Approved", 2), _v(1, "Approved", 2)],
                                   SCHEMAS["market_orders"])
-    orders.upsert_current_orders(spark, newer, table)
+    orders.upsert_current_orders(newer, table, 1)
     # An older version arriving late, and a tie on updated_at won by status.
     late = spark.createDataFrame([_v(1, "Pending", 0), _v(2, "Cancel", 1)],
                                  SCHEMAS["market_orders"])
-    orders.upsert_current_orders(spark, late, table)
+    orders.upsert_current_orders(late, table, 2)
     state = {r.order_id: r.order_status for r in orders.read_current_orders(spark, table).collect()}
     assert state == {1: "Approved", 2: "Pending"}
     before = sorted(rows_of_spark(orders.read_current_orders(spark, table)))
-    orders.upsert_current_orders(spark, late, table)
+    for batch in (2, 3):  # the same batch again, and its rows as a batch of their own
+        orders.upsert_current_orders(late, table, batch)
     assert sorted(rows_of_spark(orders.read_current_orders(spark, table))) == before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,6 +233,33 @@ FROM b
 """
 
 
+def fixed_histogram(gaps: DataFrame, width: str = "0.05", scale: int = GAP_SCALE) -> DataFrame:
+    """Gaps per film in bins of ``width`` minutes from 0 that all films share.
+
+    Gaps are rounded to ``scale`` decimals and binned as whole numbers of the
+    last one, so float noise never moves a gap over an edge.
+    """
+    unit = 10**scale
+    step = int(Decimal(width) * unit)
+    at = (F.round("gap", scale).cast(f"decimal(30,{scale})") * F.lit(unit)).cast("long")
+    start = ((at - F.pmod(at, F.lit(step))).cast("decimal(20,0)") / F.lit(unit)).cast("decimal(18,2)")
+    return (gaps.groupBy("movie", start.alias("bin_start")).agg(F.count(F.lit(1)).alias("count"))
+            .select("movie", "bin_start", (F.col("bin_start") + F.lit(Decimal(width))).cast("decimal(18,2)").alias("bin_end"),
+                    "count"))
+
+
+def film_gap_histogram_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of word gaps on one axis for all films."""
+    return fixed_histogram(film_word_gaps(spark, data_dir))
+
+
+FILM_GAP_HISTOGRAM_FIXED_SQL = f"""
+WITH g AS (SELECT movie, CAST(round(round(gap, 6) * 1000000) AS BIGINT) AS micro FROM ({FILM_WORD_GAPS_SQL})),
+b AS (SELECT movie, CAST(floor(micro / 50000) AS BIGINT) AS b, count(*) AS count FROM g GROUP BY 1, 2)
+SELECT movie, CAST(b * 5 AS DECIMAL(18, 0)) / 100 AS bin_start, CAST(b * 5 + 5 AS DECIMAL(18, 0)) / 100 AS bin_end, count FROM b
+"""
+
+
 def film_gap_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return kernel_density(film_word_gaps(spark, data_dir), "movie", "gap", GRID_POINTS)
 

@@ -124,3 +124,39 @@ c AS (SELECT first_query, second_query, third_query, count(*) AS times, count(DI
 SELECT CAST(row_number() OVER (ORDER BY times DESC, first_query, second_query, third_query) AS INTEGER) AS rank, *
 FROM c ORDER BY rank LIMIT 100
 """
+
+
+def words_of(text: str) -> Column:
+    """The different runs of letters and digits of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0))
+
+
+def compare_words(log: DataFrame, products: DataFrame) -> DataFrame:
+    """Searches, searchers and products per word of the search texts or product names.
+
+    Both sides are counted first and then meet in a full join with one row per
+    word, so a word in a third of all searches is no hot key.
+    """
+    wanted = (log.select("searchid", "userid", "query").dropDuplicates(["searchid"])
+              .select("userid", F.explode(words_of("query")).alias("word"))
+              .groupBy("word", "userid").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("word").agg(F.sum("_n").alias("searches"), F.count("userid").alias("searchers")))
+    offered = (products.select("product_id", F.explode(words_of("name")).alias("word")).distinct()
+               .groupBy("word").agg(F.count("product_id").alias("products")))
+    return wanted.join(offered, "word", "full").na.fill(0).select("word", "searches", "searchers", "products")
+
+
+def search_catalog_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that customers search for beside those that product names use."""
+    return compare_words(read_table(spark, data_dir, "search_log"), read_table(spark, data_dir, "products"))
+
+
+SEARCH_CATALOG_WORDS_SQL = r"""
+WITH s AS (SELECT DISTINCT ON (searchid) searchid, userid, query FROM search_log),
+w AS (SELECT DISTINCT searchid, userid, unnest(regexp_extract_all(lower(query), '[\p{L}\p{Nd}]+')) AS word FROM s),
+n AS (SELECT DISTINCT product_id, unnest(regexp_extract_all(lower(name), '[\p{L}\p{Nd}]+')) AS word FROM products),
+a AS (SELECT word, count(*) AS searches, count(DISTINCT userid) AS searchers FROM w GROUP BY word),
+b AS (SELECT word, count(*) AS products FROM n GROUP BY word)
+SELECT word, coalesce(searches, 0) AS searches, coalesce(searchers, 0) AS searchers, coalesce(products, 0) AS products
+FROM a FULL JOIN b USING (word)
+"""

@@ -54,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "delivery_trial": _schema(
         ("order_id", _L), ("experiment_group", _S), ("city", _S),
         ("delivery_time", _D), ("predicted_time", _D)),
+    "delivery_assignments": _schema(("order_id", _L), ("assigned_at", _TS)),
     "country_drinks": _schema(
         ("country", _S), ("beer_servings", _I), ("spirit_servings", _I),
         ("wine_servings", _I), ("total_litres_of_pure_alcohol", _D)),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["search_log", "shop_sales", "market_orders", "film_events", "shoppers",
           "survey_responses", "products", "sellers", "staff_pay", "shops",
-          "delivery_trial", "country_drinks"]
+          "delivery_trial", "delivery_assignments", "country_drinks"]
 
 
 def data_root() -> str:

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from marketlens.plans import (experiment, exports, films, order_book, orders, search_habits, sellers, shoppers, shops,
-                              staff, survey)
+from marketlens.plans import (customers, experiment, exports, films, order_book, orders, search_habits, sellers, shop_mart,
+                              shoppers, shops, staff, survey)
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     (order_book, "products_bought_together"), (order_book, "order_changes_between_dates"),
     (order_book, "daily_orders_in_transit"), (search_habits, "monthly_search_retention"),
     (search_habits, "next_query_suggestions"), (search_habits, "search_paths"),
+    (search_habits, "search_catalog_words"), (customers, "customer_value_scores"), (shop_mart, "sales_mart_load"),
+    (films, "film_gap_histogram_fixed"),
 ]
 
 

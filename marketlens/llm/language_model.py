@@ -14,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.texts import read, send_few_texts
+from marketlens.llm.texts import read, send_few_texts, written
 from marketlens.llm.word_hashes import hash_words
 
 START, END, FIRST_WORD = 0, 1, 2
@@ -33,6 +34,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
+def frequent_words(counted: DataFrame, most: int) -> pd.DataFrame:
+    """Up to ``most`` words, by falling count.
+
+    A histogram of the counts, a few thousand rows for any corpus, tells from
+    which count on they fit, so no others leave their partitions.  Words of
+    nearly equal count come all or not at all.
+    """
+    step = F.floor(F.ln("n") * 64).cast("int")
+    steps = counted.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("step")
+    fitting = steps["step"][steps["words"][::-1].cumsum()[::-1] <= most]
+    if fitting.empty:
+        return pd.DataFrame({"word": [], "n": []}, dtype=np.int64)
+    return counted.where(step >= int(fitting.iloc[0])).toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 class WordCodes:
     """Short numbers for frequent words, by falling frequency; the hash for all others.
 
@@ -114,9 +130,9 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     NULL; other columns are not read.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_t"))
-    top = (docs.select("_t").mapInArrow(_count_words, "word long, n long")
-           .groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(max(numbered_words, common_words)).toPandas())
+    counted = written(docs.select("_t").mapInArrow(_count_words, "word long, n long")
+                      .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    top = frequent_words(counted, max(numbered_words, common_words))
     codes = WordCodes(top["word"].to_numpy(np.int64).view(np.uint64), common_words)
     context, size = docs.sparkSession.sparkContext, codes.common
     codes_only = context.broadcast(codes)

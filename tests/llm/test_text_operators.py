@@ -272,3 +272,12 @@ def test_rules_from_labels_keep_good_documents(spark):
     good = got.where("quality = 1 AND NOT base_failed").agg(F.avg(F.col("kept").cast("int"))).first()[0]
     bad = got.where("quality = 0").agg(F.avg(F.col("kept").cast("int"))).first()[0]
     assert good > 0.99 and bad < 0.05
+
+
+def test_frequent_words_fit_and_leave_out_none_more_frequent(spark):
+    counts = [1000 - i // 3 for i in range(600)] + [1] * 400
+    table = spark.createDataFrame(list(enumerate(counts)), "word long, n long").repartition(7)
+    top = language_model.frequent_words(table, 300)
+    assert 250 < len(top) <= 300 and top["word"].tolist() == list(range(len(top)))
+    assert len(language_model.frequent_words(table, 1000)) == 1000
+    assert language_model.frequent_words(table.where("n = 1"), 399).empty

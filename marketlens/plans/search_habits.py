@@ -5,11 +5,11 @@ Texts are compared in lower case and without spaces around them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import top_k_per_group
-from marketlens.operators.sequences import next_in_sequence, previous_in_sequence, with_sequence_key
+from marketlens.operators.sequences import CHUNK, SEQ, with_sequence_key
 from marketlens.plans.search import FINAL_SEARCH_LABELS_SQL, SEQUENCE_KEYS, hour_chunk, label_searches
 from marketlens.sources.tables import read_table
 
@@ -86,22 +86,29 @@ def common_paths(log: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most common paths of three successive search texts.
 
     Searches without text are left out, and a text repeated at once is one
-    step.  Neighbours are looked up by the hour and across its borders, so no
-    user's whole sequence is sorted in one task.
+    step.  Paths within an hour are found where its searches are sorted.  The
+    others only need the first and last two steps of every hour, so no user's
+    whole sequence is sorted in one task, and the log is shuffled once.
     """
-    order, kept = ["ts", "searchid"], [*SEQUENCE_KEYS, "ts", "searchid", "query"]
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return with_sequence_key(rows, SEQUENCE_KEYS, hour_chunk())
-
-    texts = log.select(*kept[:-1], plain_text("query").alias("query")).where("query <> ''")
-    steps = (previous_in_sequence(keyed(texts), order, ["query"], dedupe=["searchid"])
-             .where("NOT query <=> prev_query").select(*kept))
-    second = next_in_sequence(keyed(steps), order, ["query"]).select(*kept, F.col("next_query").alias("second_query"))
-    third = next_in_sequence(keyed(second), order, ["second_query"]).withColumnsRenamed(
-        {"query": "first_query", "next_second_query": "third_query"})
-    path = ["first_query", "second_query", "third_query"]
-    top = (third.where("third_query IS NOT NULL").groupBy(*path, "userid").agg(F.count(F.lit(1)).alias("_n"))
+    order, path = ["ts", "searchid"], ["first_query", "second_query", "third_query"]
+    hour, sequence = Window.partitionBy(SEQ, CHUNK).orderBy(*order), Window.partitionBy(SEQ).orderBy(CHUNK, *order)
+
+    def steps(rows: DataFrame, along: WindowSpec) -> DataFrame:
+        return (rows.withColumn("_before", F.lag("query").over(along)).withColumn("_left", F.lag(CHUNK).over(along))
+                .where("NOT query <=> _before")
+                .select(SEQ, CHUNK, *order, F.row_number().over(along).alias("_number"), F.col("query").alias(path[0]),
+                        *[F.lead("query", n).over(along).alias(path[n]) for n in (1, 2)],
+                        # hours in which the first text was last and the third text first searched for
+                        F.lead("_left").over(along).alias("_from"), F.lead(CHUNK, 2).over(along).alias("_to")))
+
+    texts = log.select(*SEQUENCE_KEYS, *order, plain_text("query").alias("query")).where("query <> ''")
+    within = steps(with_sequence_key(texts, SEQUENCE_KEYS, hour_chunk()).repartition(SEQ, CHUNK)
+                   .dropDuplicates([SEQ, CHUNK, "searchid"]), hour)
+    borders = within.where("_number <= 2 OR third_query IS NULL").select(SEQ, CHUNK, *order, F.col(path[0]).alias("query"))
+    across = steps(borders, sequence).where("_from < _to")
+    top = (within.where("third_query IS NOT NULL").select(f"{SEQ}.userid", *path)
+           .unionByName(across.select(f"{SEQ}.userid", *path))
+           .groupBy(*path, "userid").agg(F.count(F.lit(1)).alias("_n"))
            .groupBy(*path).agg(F.sum("_n").alias("times"), F.count(F.lit(1)).alias("users"))
            .orderBy(F.desc("times"), *path).limit(k))
     return top.select(F.row_number().over(Window.orderBy(F.desc("times"), *path)).alias("rank"), *path, "times", "users")

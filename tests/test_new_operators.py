@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -73,6 +73,27 @@ def test_paths_cross_hours_and_skip_repeats(spark):
     assert search_habits.common_paths(log.limit(0)).count() == 0
 
 
+def test_paths_equal_brute_force_and_shuffle_the_log_once(spark):
+    rng = np.random.default_rng(8)
+    start, rows, wanted, users = dt.datetime(2024, 1, 1), [], Counter(), {}
+    for user in range(60):
+        minutes = np.sort(rng.integers(0, 24 * 60, rng.integers(1, 40)) if user % 2 else rng.integers(0, 240, 30))
+        texts = rng.choice(["a", "b", "c", ""], len(minutes), p=[0.5, 0.3, 0.1, 0.1])
+        rows += [(1000 * user + i, 2024, 1, 1, user // 2, start + dt.timedelta(minutes=int(m)), "Web", user, str(t))
+                 for i, (m, t) in enumerate(zip(minutes, texts))]
+        steps = [str(t) for t, _ in groupby(t for t in texts if t)]
+        for path in zip(steps, steps[1:], steps[2:]):
+            wanted[path] += 1
+            users.setdefault(path, set()).add(user // 2)
+    log = spark.createDataFrame(rows + rows[:50], "searchid long, year int, month int, day int, userid long, "
+                                                  "ts timestamp_ntz, devicetype string, deviceid long, query string")
+    paths = search_habits.common_paths(log)
+    assert {tuple(r)[1:] for r in paths.collect()} == {(*p, n, len(users[p])) for p, n in wanted.items()}
+    # The searches for paths within and across hours (reused), the borders of hours and two counts.
+    plan = search_habits.common_paths(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def test_next_texts_ignore_case_and_outer_spaces(spark):
     log = searches(spark, ["hat", "red hat", "HAT ", "Red Hat", "hat", "cap", "cap ", None, "hat", " "], 1)
     got = sorted(tuple(r) for r in search_habits.next_texts(search_habits.label_searches(log.selectExpr("*", "ts AS received_at"))).collect())

@@ -70,6 +70,8 @@ def near_words(words: DataFrame, *, parts_of_equal: int = 6, parts_of_longer: in
 
     ``words`` has different words in ``word``, and ``n``.  Returns ``word``,
     ``near`` and ``near_n``.  More parts make signatures more selective and more numerous.
+    They take hundreds of times the space of the words' compressed files, by which
+    Spark would choose to gather one side on the driver, so the joins are merges.
     """
     length = F.length("word")
     words = words.withColumn("_letters", F.array_join(F.array_sort(F.split("word", "")), ""))
@@ -82,7 +84,7 @@ def near_words(words: DataFrame, *, parts_of_equal: int = 6, parts_of_longer: in
 
     a = side("a", signatures(1, longer, length + 1))
     b = side("b", signatures(1, longer, length))
-    pairs = a.join(b, "_key").where(
+    pairs = a.join(b.hint("merge"), "_key").where(
         ((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
 
     def seen_from(word: str, near: str) -> Column:
@@ -101,7 +103,7 @@ def follow_forms(links: DataFrame, times_as_often: int) -> DataFrame:
     steps, roots = 1, written(links.select("word", F.col("form").alias("root")), "spelling-roots")
     while times_as_often**steps < 2**63:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        further = roots.join(onward, "root", "left")
+        further = roots.join(onward.hint("merge"), "root", "left")
         if steps > 1 and further.where("_next IS NOT NULL").isEmpty():
             break
         roots = written(further.select("word", F.coalesce("_next", "root").alias("root")), "spelling-roots")
@@ -125,9 +127,9 @@ def group_variants(docs: DataFrame, *, text: str = "text", letters: str = LETTER
     best = (near_words(words).groupBy("word")
             .agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less_often"), "near")).alias("_best")))
     usual = F.col("_best.near").isNotNull() & (-F.col("_best.less_often") >= times_as_often * F.col("n"))
-    found = written(words.join(best, "word", "left").select(
+    found = written(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("_best.near")).alias("form"),
         F.when(usual, -F.col("_best.less_often")).alias("form_n")), "spelling-forms")
     roots = follow_forms(found.where("form IS NOT NULL"), times_as_often)
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

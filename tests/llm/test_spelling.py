@@ -57,3 +57,11 @@ def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("",)], "text string")
     assert spelling.group_variants(docs).count() == 0
     assert spelling.group_variants(docs.limit(0)).count() == 0
+
+
+def test_no_side_of_a_join_is_gathered_on_the_driver(spark):
+    words = spark.createDataFrame([("letters", 9), ("letterz", 5)], "word string, n long")
+    docs = spark.createDataFrame([("letters " * 30 + "letterz " * 5,)], "text string")
+    for found in (spelling.near_words(words), spelling.group_variants(docs)):
+        assert found.count() == 2
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -142,11 +142,16 @@ def compare_words(log: DataFrame, products: DataFrame) -> DataFrame:
     """Searches, searchers and products per word of the search texts or product names.
 
     Both sides are counted first and then meet in a full join with one row per
-    word, so a word in a third of all searches is no hot key.
+    word, so a word in a third of all searches is no hot key.  An hour of a
+    user's searches is counted where its copies are dropped.  Every part holds an
+    eighth of what a task reads of the log, so its memory stays the same as the log grows.
     """
-    wanted = (log.select("searchid", "userid", "query").dropDuplicates(["searchid"])
-              .select("userid", F.explode(words_of("query")).alias("word"))
-              .groupBy("word", "userid").agg(F.count(F.lit(1)).alias("_n"))
+    parts = 8 * log.rdd.getNumPartitions()
+    wanted = (log.select("userid", hour_chunk().alias("_hour"), "searchid", "query").repartition(parts, "userid", "_hour")
+              .dropDuplicates(["userid", "_hour", "searchid"])
+              .select("userid", "_hour", F.explode(words_of("query")).alias("word"))
+              .groupBy("userid", "_hour", "word").agg(F.count(F.lit(1)).alias("_n"))
+              .repartition(parts, "word", "userid").groupBy("word", "userid").agg(F.sum("_n").alias("_n"))
               .groupBy("word").agg(F.sum("_n").alias("searches"), F.count("userid").alias("searchers")))
     offered = (products.select("product_id", F.explode(words_of("name")).alias("word")).distinct()
                .groupBy("word").agg(F.count("product_id").alias("products")))

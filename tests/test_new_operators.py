@@ -94,6 +94,18 @@ def test_paths_equal_brute_force_and_shuffle_the_log_once(spark):
     assert plan.count("Exchange hashpartitioning") == 5
 
 
+def test_words_are_counted_in_more_parts_for_a_larger_log(spark):
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, i % 3, start + dt.timedelta(minutes=25 * i), ["Red hat", "hat HAT", None, "cap"][i % 4]) for i in range(24)]
+    products = spark.createDataFrame([(1, "Red cap"), (2, "blue cap")], "product_id long, name string")
+    for parts in (2, 5):
+        log = spark.createDataFrame(spark.sparkContext.parallelize([*rows, rows[0]], parts),
+                                    "searchid long, userid long, ts timestamp_ntz, query string")
+        words = search_habits.compare_words(log, products)
+        assert sorted(map(tuple, words.collect())) == [("blue", 0, 0, 1), ("cap", 6, 3, 2), ("hat", 12, 3, 0), ("red", 6, 3, 1)]
+        assert f", {8 * parts}), REPARTITION_BY_NUM" in words._jdf.queryExecution().executedPlan().toString()
+
+
 def test_next_texts_ignore_case_and_outer_spaces(spark):
     log = searches(spark, ["hat", "red hat", "HAT ", "Red Hat", "hat", "cap", "cap ", None, "hat", " "], 1)
     got = sorted(tuple(r) for r in search_habits.next_texts(search_habits.label_searches(log.selectExpr("*", "ts AS received_at"))).collect())

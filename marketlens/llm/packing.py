@@ -33,8 +33,10 @@ class WordTokens(dict):
     """Little-endian 32-bit token ids of single words, encoded once per process.
 
     Right for tokenizers that ignore case and never join characters across
-    white space, nor letters or digits with the marks after them.  The memory
-    is bounded: beyond ``most`` words it starts over.
+    white space, nor letters or digits with the marks after them.  If the
+    tokenizer also leaves plain words as they are until its model cuts them,
+    they go straight to the model.  The memory is bounded: beyond ``most``
+    words it starts over.
     """
 
     def __init__(self, path: str, most: int = 700_000) -> None:
@@ -42,6 +44,11 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        normalizer, splitter, self.model = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
+        sample = "abcdefghijklmnopqrstuvwxyz"
+        self.plain = ((not normalizer or normalizer.normalize_str(sample) == sample)
+                      and (not splitter or splitter.pre_tokenize_str(sample) == [(sample, (0, len(sample)))])
+                      and not any(t.content.isalpha() for t in self.tokenizer.get_added_tokens_decoder().values()))
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
@@ -59,7 +66,10 @@ class WordTokens(dict):
         return out
 
     def of(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        if self.plain and word.isalpha() and word.islower():
+            ids = [token.id for token in self.model.tokenize(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:

@@ -139,6 +139,14 @@ def test_packing_round_trip(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_plain_words_go_straight_to_the_model():
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    whole, text = tokens.tokenizer, "Unusual words, thisisaverylongword qqzzx!! a s t"
+    tokens.tokenizer = None  # only the marks need it
+    tokens.update({mark: np.array(whole.encode(mark.decode()).ids, "<u4").tobytes() for mark in (b",", b"!!")})
+    assert tokens.encode(text.encode()) == np.array(whole.encode(text).ids, "<u4").tobytes()
+
+
 def brute_links(texts):
     sets = [frozenset(zip(*[w[k:] for k in range(5)])) if len(w) >= 5 else frozenset([tuple(w)] if w else [])
             for w in map(words, texts)]

@@ -3,13 +3,13 @@
 A search's label depends on the next search of its sequence, so a late row
 can change the label of the row before it.  Each micro-batch therefore:
 
-1. relabels every sequence the batch touches, from the searches already
-   stored for those sequences plus the batch's rows, and merges those labels
-   into the label table by searchid (later batches win);
-2. then appends the batch's rows to the search store.
+1. appends the batch's rows to the search store, which reads its source once;
+2. then relabels every sequence the batch touches, from the searches stored
+   for those sequences, and merges those labels into the label table by
+   searchid (later batches win).
 
-A batch replayed after a failure leaves its own stored rows out and replaces
-both its partitions, so it gives the same labels.
+A batch replayed after a failure replaces its own partitions of both tables,
+so it gives the same labels.
 Stored rows are partitioned by calendar period, so a batch reads back only the
 periods of the sequences it touches.
 """
@@ -49,18 +49,16 @@ def period_part(period: str = "month"):
 def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str,
                   labels: str, period: str = "month") -> None:
     """Apply one batch of raw log rows to the search store and label table."""
-    rows = batch.select(*LOG_COLUMNS).withColumn(DAY, period_part(period))
+    write_batch(batch.select(*LOG_COLUMNS).withColumn(DAY, period_part(period)), store, batch_id, [DAY])
     seq = F.struct(*[F.col(k) for k in SEQUENCE_KEYS]).alias("_seq")
-    seqs = rows.select(seq, DAY).dropDuplicates()
-    # Prune to the touched periods first (partition pruning), then keep the
-    # touched sequences; the struct key matches NULL key parts like any other value.
-    stored = (read_batches(spark, store, STORED).where(F.col(BATCH) != batch_id)
-              .join(seqs.select(DAY).distinct(), DAY, "left_semi")
-              .select(*LOG_COLUMNS, DAY, seq).join(seqs, ["_seq", DAY], "left_semi")
-              .select(*LOG_COLUMNS))
-    labelled = label_searches(rows.select(*LOG_COLUMNS).unionByName(stored))
-    merge_into(labelled, labels, batch_id, ["searchid"], [])
-    write_batch(rows, store, batch_id, [DAY])
+    searches = read_batches(spark, store, STORED).select(*LOG_COLUMNS, DAY, BATCH, seq)
+    new, earlier = searches.where(F.col(BATCH) == batch_id), searches.where(F.col(BATCH) != batch_id)
+    rows = new.select(*LOG_COLUMNS)
+    if not earlier.isEmpty():
+        # The period prunes partitions; the struct key matches NULL key parts like any other value.
+        touched = earlier.join(new.select("_seq", DAY).distinct(), ["_seq", DAY], "left_semi")
+        rows = rows.unionByName(touched.select(*LOG_COLUMNS))
+    merge_into(label_searches(rows), labels, batch_id, ["searchid"], [])
 
 
 def start_search_label_stream(log: DataFrame, store: str, labels: str, checkpoint: str,

@@ -102,3 +102,21 @@ def test_day_partitioned_label_stream_equals_batch(spark, tmp_dir):
     batch = search.label_searches(spark.createDataFrame(
         [r for f in files for r in f], SCHEMAS["search_log"]))
     assert_same_rows(rows_of_spark(got), rows_of_spark(batch))
+
+
+def test_label_batch_reads_its_source_once_and_can_be_replayed(spark, tmp_dir):
+    # Made-up searches, one pair without a year and one search without text.
+    undated = [(sid, None, *_s(sid, minute, "pen", day=17)[2:]) for sid, minute in ((7, 0), (8, 1))]
+    batches = [[_s(1, 0, "long query text"), _s(2, 10, "x"), undated[0]], [_s(3, 2, "short"), _s(4, 11, None), undated[1]]]
+    store, labels, read = f"{tmp_dir}/store", f"{tmp_dir}/labels", spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    for batch_id in (0, 1, 1):
+        rows = spark.sparkContext.parallelize(batches[batch_id], 2).map(counted)
+        search_labels.relabel_batch(spark, spark.createDataFrame(rows, SCHEMAS["search_log"]), batch_id, store, labels)
+    assert read.value == 9
+    batch = search.label_searches(spark.createDataFrame(sum(batches, []), SCHEMAS["search_log"]))
+    assert_same_rows(rows_of_spark(search_labels.read_labels(spark, labels)), rows_of_spark(batch))

next_query_suggestions: label the log once for ranks and shares

Symptom: next_query_suggestions labelled and counted the whole search log twice, once to rank the next texts and once for their shares, and shuffled far more than it read.
Evidence: On 2.8 million searches the two halves of the plan did the same work in separate stages. Spark could not share their shuffles because copies of a search were dropped with dropDuplicates on some columns. The lookup across hours also sent every hour back to the log, though most sequences have a single hour.
Fix: Copies are dropped by an aggregate that keeps the same row, behind which Spark shares the shuffles. Neighbour lookups send only the carried values of an hour's first row, and return only hours that have a neighbour. Search labels and gaps between film words use the same lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1362 -> 769 s, shuffle 4.11 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 856 -> 1008 MB; at 6 GB of input CPU 5783 -> 3311 s, shuffle 25.08 -> 15.07 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 596 -> 588 MB; with hot keys, at 1 GB of input CPU 1189 -> 829 s, shuffle 4.56 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 738 -> 857 MB.

@@ -33,6 +33,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
                                if c not in keys]).select(*df.columns)
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, the first that Spark meets, as ``dropDuplicates(keys)`` keeps it.
+
+    Spark shares the shuffles of two branches that both read this aggregate,
+    but plans them twice behind ``dropDuplicates`` of some of the columns.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
+
+
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                     k: int) -> DataFrame:
     """At most ``k`` rows per group in ``order``; ties at the cut are cut.

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import first_per_key
+
 SEQ = "_seq"
 CHUNK = "_chunk"
 
@@ -63,22 +65,20 @@ def _neighbour(df: DataFrame, order: Sequence[str], carry: Sequence[str],
     # a caller that passes no others gets the same shuffle for both.
     parts = df.repartition(SEQ, CHUNK)
     if dedupe:
-        parts = parts.dropDuplicates([SEQ, CHUNK, *dedupe])
+        parts = first_per_key(parts, [SEQ, CHUNK, *dedupe])
     w = Window.partitionBy(SEQ, CHUNK).orderBy(*[F.col(c) for c in order])
     shift = F.lead if forward else F.lag
     inner = parts.withColumn("_nb", shift(packed).over(w))
 
     # Edge rows of each chunk: the first row is what the previous chunk needs
     # when looking forward, the last row what the next chunk needs backward.
-    # The edge table has one row per chunk, far smaller than the rows.
-    edge_struct = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry])
-    edge = (F.min if forward else F.max)(edge_struct).alias("_edge")
-    edges = parts.groupBy(SEQ, CHUNK).agg(edge)
+    # Only their carried values travel, and only chunks with a neighbour come
+    # back, so sequences of a single chunk end here.
+    edge = (F.min_by if forward else F.max_by)(packed, F.struct(*[F.col(c) for c in order]))
+    edges = parts.groupBy(SEQ, CHUNK).agg(edge.alias("_edge"))
     hw = Window.partitionBy(SEQ).orderBy(F.col(CHUNK))
-    edges = edges.withColumn("_edge_nb", shift("_edge").over(hw)).select(
-        SEQ, CHUNK,
-        F.when(F.col("_edge_nb").isNotNull(),
-               F.struct(*[F.col(f"_edge_nb._c_{c}").alias(c) for c in carry])).alias("_cross"))
+    edges = (edges.select(SEQ, CHUNK, shift("_edge").over(hw).alias("_cross"))
+             .where(F.col("_cross").isNotNull()))
 
     out = (inner.join(edges, [SEQ, CHUNK], "left")
            .withColumn("_nb", F.coalesce(F.col("_nb"), F.col("_cross"))))

@@ -9,6 +9,7 @@ import pytest
 
 from marketlens.operators.changes import table_changes
 from marketlens.operators.pairs import count_pairs
+from marketlens.operators.relational import first_per_key
 from marketlens.plans import order_book, search_habits
 
 
@@ -112,6 +113,23 @@ def test_next_texts_ignore_case_and_outer_spaces(spark):
     assert got == [("hat", 1, "red hat", 2, 2 / 3), ("hat", 2, "cap", 1, 1 / 3), ("red hat", 1, "hat", 2, 1.0)]
 
 
+def test_ranks_and_shares_of_next_texts_share_one_count(spark):
+    log = searches(spark, ["hat", "red hat", "hat"], 1).selectExpr("*", "ts AS received_at")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows shared shuffles before the query runs
+    try:
+        plan = search_habits.next_texts(search_habits.label_searches(log))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Window [lead(") == 2  # within the hours and from hour to hour
+
+
+def test_first_per_key_treats_nulls_like_drop_duplicates(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (None, 2, None), (None, 2, None), (1, 2, "b"), (3, None, None)]
+    df = spark.createDataFrame(rows, "x int, y int, z string").coalesce(1)
+    for keys in (["x", "y"], ["y"], ["x", "y", "z"]):
+        assert Counter(first_per_key(df, keys).collect()) == Counter(df.dropDuplicates(keys).collect())
+
+
 def test_every_cohort_starts_complete(spark, sf001):
     rows = search_habits.monthly_search_retention(spark, sf001).collect()
     first = [r for r in rows if r.months_later == 0]

@@ -91,12 +91,12 @@ def common_paths(log: DataFrame, k: int = 100) -> DataFrame:
     whole sequence is sorted in one task, and the log is shuffled once.
     """
     order, path = ["ts", "searchid"], ["first_query", "second_query", "third_query"]
-    hour, sequence = Window.partitionBy(SEQ, CHUNK).orderBy(*order), Window.partitionBy(SEQ).orderBy(CHUNK, *order)
+    hour, sequence = Window.partitionBy(SEQ, CHUNK).orderBy(*order), Window.partitionBy(SEQ).orderBy(CHUNK, "_number")
 
     def steps(rows: DataFrame, along: WindowSpec) -> DataFrame:
         return (rows.withColumn("_before", F.lag("query").over(along)).withColumn("_left", F.lag(CHUNK).over(along))
                 .where("NOT query <=> _before")
-                .select(SEQ, CHUNK, *order, F.row_number().over(along).alias("_number"), F.col("query").alias(path[0]),
+                .select(SEQ, CHUNK, F.row_number().over(along).alias("_number"), F.col("query").alias(path[0]),
                         *[F.lead("query", n).over(along).alias(path[n]) for n in (1, 2)],
                         # hours in which the first text was last and the third text first searched for
                         F.lead("_left").over(along).alias("_from"), F.lead(CHUNK, 2).over(along).alias("_to")))
@@ -104,7 +104,7 @@ def common_paths(log: DataFrame, k: int = 100) -> DataFrame:
     texts = log.select(*SEQUENCE_KEYS, *order, plain_text("query").alias("query")).where("query <> ''")
     within = steps(with_sequence_key(texts, SEQUENCE_KEYS, hour_chunk()).repartition(SEQ, CHUNK)
                    .dropDuplicates([SEQ, CHUNK, "searchid"]), hour)
-    borders = within.where("_number <= 2 OR third_query IS NULL").select(SEQ, CHUNK, *order, F.col(path[0]).alias("query"))
+    borders = within.where("_number <= 2 OR third_query IS NULL").select(SEQ, CHUNK, "_number", F.col(path[0]).alias("query"))
     across = steps(borders, sequence).where("_from < _to")
     top = (within.where("third_query IS NOT NULL").select(f"{SEQ}.userid", *path)
            .unionByName(across.select(f"{SEQ}.userid", *path))

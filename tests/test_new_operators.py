@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -93,6 +93,10 @@ def test_paths_equal_brute_force_and_shuffle_the_log_once(spark):
     # The searches for paths within and across hours (reused), the borders of hours and two counts.
     plan = search_habits.common_paths(log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 5
+    # The borders travel with their place in the hour, without the time and number of the search.
+    borders = next(after for line, after in pairwise(plan.splitlines())
+                   if "Exchange hashpartitioning(_seq" in line and "_chunk" not in line)
+    assert "_number" in borders and "searchid" not in borders and "ts#" not in borders
 
 
 def test_words_are_counted_in_more_parts_for_a_larger_log(spark):
